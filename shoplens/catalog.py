@@ -6,10 +6,26 @@ These are thin entry points over the plan functions, which take a :class:`Shop`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import revenue, profitability, returns, customers, cohorts
+from shoplens.plans import (
+    approx,
+    basket,
+    cohorts,
+    customers,
+    incremental,
+    jobs,
+    profitability,
+    quality,
+    returns,
+    revenue,
+    reviews,
+)
+from shoplens.session import work_dir
 from shoplens.sources.tables import Shop
+from shoplens.streaming import status_feed
 
 
 # revenue
@@ -277,7 +293,7 @@ def customer_inter_order_gaps(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_profile_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_profile_snapshot(Shop.read(spark, path))
+    return jobs.write_customer_profiles(Shop.read(spark, path), _out(spark, "customer_profiles", path))
 
 
 # cohorts
@@ -293,3 +309,131 @@ def cohort_retention_exact_month(spark: SparkSession, path: str) -> DataFrame:
 
 def cohort_retention_to_date(spark: SparkSession, path: str) -> DataFrame:
     return cohorts.cohort_retention_to_date(Shop.read(spark, path))
+
+
+# helpers
+
+
+def _out(spark: SparkSession, name: str, path: str) -> str:
+    """A stable output folder per query and input folder, under the shared work folder."""
+    tag = hashlib.sha1(path.encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/shoplens/{name}/{tag}"
+
+
+# module jobs
+
+
+def revenue_analysis_job(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.revenue_analysis_job(spark, path, _out(spark, "revenue_analysis_job", path))
+
+
+def profitability_analysis_job(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.profitability_analysis_job(spark, path, _out(spark, "profitability_analysis_job", path))
+
+
+def return_rate_analysis_job(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.return_rate_analysis_job(spark, path, _out(spark, "return_rate_analysis_job", path))
+
+
+def customer_segmentation_job(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.customer_segmentation_job(spark, path, _out(spark, "customer_segmentation_job", path))
+
+
+def enriched_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.write_enriched_order_lines(Shop.read(spark, path), _out(spark, "enriched_order_lines", path))
+
+
+# data quality
+
+
+def validate_orders(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.write_order_checks(Shop.read(spark, path), _out(spark, "validated_orders", path))
+
+
+def validate_order_items(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.write_order_item_checks(Shop.read(spark, path), _out(spark, "validated_order_items", path))
+
+
+def clean_customers(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.write_clean_customers(Shop.read(spark, path), _out(spark, "clean_customers", path))
+
+
+def order_amount_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return quality.order_amount_reconciliation(Shop.read(spark, path))
+
+
+# reviews and baskets
+
+
+def product_rating_summary(spark: SparkSession, path: str) -> DataFrame:
+    return reviews.product_rating_summary(Shop.read(spark, path))
+
+
+def duplicate_reviews(spark: SparkSession, path: str) -> DataFrame:
+    return reviews.duplicate_reviews(Shop.read(spark, path))
+
+
+def rating_vs_return_rate(spark: SparkSession, path: str) -> DataFrame:
+    return reviews.rating_vs_return_rate(Shop.read(spark, path))
+
+
+def product_pair_affinity(spark: SparkSession, path: str) -> DataFrame:
+    return basket.product_pair_affinity(Shop.read(spark, path))
+
+
+# approximate aggregates
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(Shop.read(spark, path))
+
+
+def approx_order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(Shop.read(spark, path))
+
+
+def approx_heavy_products(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_heavy_products(Shop.read(spark, path))
+
+
+# incremental maintenance
+
+
+def refresh_monthly_revenue_incremental(spark: SparkSession, path: str) -> DataFrame:
+    shop = Shop.read(spark, path)
+    return incremental.refresh_monthly_revenue(shop.orders, _out(spark, "monthly_revenue_store", path))
+
+
+def merge_order_status_updates(spark: SparkSession, path: str) -> DataFrame:
+    shop = Shop.read(spark, path)
+    merged = incremental.merge_status_feed(spark, _out(spark, "orders_with_status", path), shop.status_log, shop.orders)
+    return merged.select("order_id", "order_status", "updated_at")
+
+
+# the status feed read as a stream
+
+
+def stream_status_daily_counts(spark: SparkSession, path: str) -> DataFrame:
+    Shop.read(spark, path).check("order_status_log")
+    return status_feed.status_daily_counts(spark, path)
+
+
+def stream_late_events(spark: SparkSession, path: str) -> DataFrame:
+    Shop.read(spark, path).check("order_status_log")
+    return status_feed.late_events(spark, path)
+
+
+def stream_order_latest_status(spark: SparkSession, path: str) -> DataFrame:
+    Shop.read(spark, path).check("order_status_log")
+    return status_feed.order_latest_status(spark, path)
+
+
+def stream_delivered_revenue_by_day(spark: SparkSession, path: str) -> DataFrame:
+    shop = Shop.read(spark, path)
+    shop.check("order_status_log")
+    return status_feed.delivered_revenue_by_day(spark, path, shop.orders)
+
+
+def stream_shipping_durations(spark: SparkSession, path: str) -> DataFrame:
+    Shop.read(spark, path).check("order_status_log")
+    return status_feed.shipping_durations(spark, path)
