@@ -2,15 +2,18 @@
 
 Spark runs a window without ``partitionBy`` in one task. The running totals and
 n-tiles here run over customers or products, which grow with the data, so they are
-built from bucketed prefix sums instead:
-
-1. approximate quantiles of the sort key (one distributed pass, a bounded list on
-   the driver) fix bucket boundaries as literals, which only affect balance;
-2. each bucket is totalled, and prefix sums are taken over that bounded table;
-3. the bucket offsets are broadcast back and added to a window partitioned by bucket.
-
-Ties and hot keys are handled by first collapsing rows to one row per distinct key,
-so a key that holds a third of all rows is still a single row in its bucket.
+built from range partitions instead:
+
+1. rows are range-partitioned on the sort key and sorted within each partition, and
+   the result is checkpointed so its partitioning is fixed;
+2. each partition is totalled (or counted), and prefix sums are taken over that
+   table of one row per partition;
+3. the partition offsets are broadcast back and added to the position or running
+   sum inside each partition.
+
+Ties and hot keys cannot pile up in one task: running totals first collapse rows to
+one row per distinct value, and positions break ties by a unique id, which the range
+partitioner uses to split a hot key.
 """
 
 from __future__ import annotations
@@ -22,7 +25,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.measures import col_of, int_div
 
-DEFAULT_BUCKETS = 64
 
 
 def best_per_group(
@@ -78,156 +80,73 @@ def tier(value: Column, total: Column, cuts: Sequence[tuple[Column, str]], other
     return expr.otherwise(F.lit(otherwise))
 
 
-def _bucket_expr(key: Column, bounds: list[float]) -> Column:
-    """Bucket index of ``key`` for sorted boundaries, as a balanced tree of comparisons.
+def positions(df: DataFrame, order: Sequence[Column], out_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = 1-based position of each row in the total order ``order``
+    (which must break all ties, e.g. end with a unique id).
 
-    Bucket i holds keys in [bounds[i-1], bounds[i]); the tree keeps each row at
-    log2(len(bounds)) comparisons, all inside generated code.
+    The rows are range-partitioned on the full sort key, so a key shared by a third
+    of all rows is still split across partitions by the tiebreak, then sorted within
+    each partition and checkpointed, which fixes the partitioning. A row's position is
+    its partition's offset (from a table with one row per partition) plus its index
+    inside the partition.
     """
-    x = key.cast("double")
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
-
-
-def key_buckets(df: DataFrame, key_col: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Column giving a bucket index that is non-decreasing in ``key_col``."""
-    if buckets <= 1:
-        return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    qs = df.filter(F.col(key_col).isNotNull()).approxQuantile(key_col, probs, 1.0 / (4 * buckets))
-    bounds = sorted(set(qs))
-    if not bounds:
-        return F.lit(0)
-    return _bucket_expr(F.col(key_col), bounds)
-
-
-def ordered_prefix(
-    keyed: DataFrame,
-    key_col: str,
-    weight_col: str,
-    out_col: str,
-    descending: bool,
-    inclusive: bool,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """For a frame with one row per distinct non-NULL key, add ``out_col`` = sum of
-    ``weight_col`` over keys before (and, if ``inclusive``, at) this key in the given
-    direction. Distributed as described in the module docstring.
-    """
-    b = key_buckets(keyed, key_col, buckets)
-    with_b = keyed.withColumn("_bucket", b)
-    totals = with_b.groupBy("_bucket").agg(F.sum(weight_col).alias("_btotal"))
-    # The bucket table has at most ``buckets`` rows, so a global window over it is cheap.
-    border = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    offsets = totals.withColumn(
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint()
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_seq", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    # one row per partition: a global window over it is cheap, and it is safe to broadcast
+    offsets = sizes.withColumn(
         "_offset",
-        F.coalesce(
-            F.sum("_btotal").over(
-                Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0).cast(totals.schema["_btotal"].dataType),
-        ),
-    ).select("_bucket", "_offset")
-    korder = F.col(key_col).desc() if descending else F.col(key_col).asc()
-    frame_end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy("_bucket").orderBy(korder).rowsBetween(Window.unboundedPreceding, frame_end)
-    inner = F.coalesce(F.sum(weight_col).over(w), F.lit(0).cast(totals.schema["_btotal"].dataType))
+        F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0).cast("bigint")),
+    ).select("_pid", "_offset")
     return (
-        with_b.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out_col, F.col("_offset") + inner)
-        .drop("_bucket", "_offset")
+        ranged.join(F.broadcast(offsets), "_pid")
+        .withColumn(out_col, (F.col("_offset") + F.col("_seq") + 1).cast("bigint"))
+        .drop("_pid", "_seq", "_offset")
     )
 
 
-def running_total_desc(
-    df: DataFrame, value_col: str, out_col: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def running_total_desc(df: DataFrame, value_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over all rows whose value is at least this
     row's (ties included, as a RANGE frame). A NULL value ranks last: its running sum
     is the grand total of the non-NULL values.
+
+    Rows are first collapsed to one row per distinct value, so ties and hot values
+    cost one row; the distinct values are then ordered across partitions as in
+    :func:`positions`, and each partition adds the total of the partitions before it.
+    The input is read three times (values, grand total, final join), so it is
+    checkpointed first, in the session's checkpoint folder.
     """
-    distinct = df.filter(F.col(value_col).isNotNull()).groupBy(value_col).agg(
-        F.sum(value_col).alias("_weight")
+    df = df.checkpoint()
+    distinct = df.filter(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.sum(value_col).alias("_w"))
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(value_col).desc()]
+    ranged = distinct.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint()
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+    zero = F.lit(0).cast(ranged.schema["_w"].dataType)
+    sums = ranged.groupBy("_pid").agg(F.sum("_w").alias("_psum"))
+    offsets = sums.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_psum").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), zero),
+    ).select("_pid", "_offset")
+    inner = F.sum("_w").over(Window.partitionBy("_pid").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0))
+    running = (
+        ranged.join(F.broadcast(offsets), "_pid")
+        .withColumn(out_col, F.col("_offset") + inner)
+        .select(value_col, out_col)
     )
-    running = ordered_prefix(
-        distinct, value_col, "_weight", out_col, descending=True, inclusive=True, buckets=buckets
-    ).drop("_weight")
     total = grand_total(df, value_col, "_grand")
     return (
         df.join(running, value_col, "left")
         .crossJoin(F.broadcast(total))
-        .withColumn(
-            out_col, F.when(F.col(value_col).isNull(), F.col("_grand")).otherwise(F.col(out_col))
-        )
+        .withColumn(out_col, F.when(F.col(value_col).isNull(), F.col("_grand")).otherwise(F.col(out_col)))
         .drop("_grand")
     )
 
 
-def global_position(
-    df: DataFrame,
-    key: Column,
-    id_col: str,
-    out_col: str,
-    nulls_first: bool,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Add ``out_col`` = 1-based position of each row in ascending (key, id) order.
-
-    ``id_col`` must be unique. Position = rows with a smaller key + rows with the same
-    key and a smaller id + 1. The second term splits ids into globally balanced
-    buckets, so one key holding most rows still spreads over many tasks.
-    """
-    base = df.withColumn("_k", key)
-    n_null = base.agg(F.count(F.when(F.col("_k").isNull(), 1)).alias("_n_null"))
-    counts = base.filter(F.col("_k").isNotNull()).groupBy("_k").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = ordered_prefix(counts, "_k", "_cnt", "_before", descending=False, inclusive=False, buckets=buckets)
-    id_bucket = key_buckets(base, id_col, buckets)
-    with_c = base.withColumn("_c", id_bucket)
-    kc = with_c.groupBy("_k", "_c").agg(F.count(F.lit(1)).alias("_kc"))
-    kc = kc.withColumn(
-        "_kc_before",
-        F.coalesce(
-            F.sum("_kc").over(
-                Window.partitionBy("_k").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0).cast("bigint"),
-        ),
-    ).drop("_kc")
-    rn = F.row_number().over(Window.partitionBy("_k", "_c").orderBy(F.col(id_col).asc()))
-    ranked = with_c.withColumn("_rn", rn)
-    kc = kc.withColumnRenamed("_k", "_k2").withColumnRenamed("_c", "_c2")
-    joined = (
-        ranked.join(
-            kc, F.col("_k").eqNullSafe(F.col("_k2")) & (F.col("_c") == F.col("_c2")), "left"
-        )
-        .drop("_k2", "_c2")
-        .join(before.drop("_cnt"), "_k", "left")
-        .crossJoin(F.broadcast(n_null))
-    )
-    if nulls_first:
-        lead = F.when(F.col("_k").isNull(), F.lit(0)).otherwise(F.col("_n_null"))
-    else:
-        total_nonnull = base.agg(F.count("_k").alias("_n_nonnull"))
-        joined = joined.crossJoin(F.broadcast(total_nonnull))
-        lead = F.when(F.col("_k").isNull(), F.col("_n_nonnull")).otherwise(F.lit(0))
-        joined = joined.withColumn("_lead", lead).drop("_n_nonnull")
-        lead = F.col("_lead")
-    pos = (
-        lead
-        + F.coalesce(F.col("_before"), F.lit(0))
-        + F.coalesce(F.col("_kc_before"), F.lit(0))
-        + F.col("_rn")
-    ).cast("bigint")
-    out = joined.withColumn(out_col, pos)
-    return out.drop("_k", "_c", "_rn", "_kc_before", "_before", "_n_null", "_lead")
-
-
 def ntile_from_position(position: Column | str, n: Column | str, tiles: int = 5) -> Column:
     """Tile of a 1-based position among n rows, as SQL ``ntile``: with q = n div t and
     r = n mod t, the first r tiles hold q+1 rows and the rest q."""

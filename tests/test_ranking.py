@@ -5,12 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import (
-    best_per_group,
-    global_position,
-    ntile_from_position,
-    running_total_desc,
-)
+from shoplens.operators.ranking import best_per_group, ntile_from_position, positions, running_total_desc
 
 
 def _values(seed, n, distinct, nulls=True):
@@ -25,7 +20,7 @@ def _values(seed, n, distinct, nulls=True):
 def test_running_total_desc_matches_range_frame(spark):
     rows = _values(1, 300, 20)
     df = spark.createDataFrame(rows, "id bigint, v decimal(18,2)")
-    got = {r.id: r.run for r in running_total_desc(df, "v", "run", buckets=8).collect()}
+    got = {r.id: r.run for r in running_total_desc(df, "v", "run", partitions=8).collect()}
     total = sum(v for _, v in rows if v is not None)
     for i, v in rows:
         want = total if v is None else sum(w for _, w in rows if w is not None and w >= v)
@@ -35,7 +30,7 @@ def test_running_total_desc_matches_range_frame(spark):
 def test_running_total_on_one_hot_value(spark):
     rows = [(i, Decimal("7.00") if i % 3 else Decimal(i)) for i in range(200)]
     df = spark.createDataFrame(rows, "id bigint, v decimal(18,2)")
-    got = {r.id: r.run for r in running_total_desc(df, "v", "run", buckets=16).collect()}
+    got = {r.id: r.run for r in running_total_desc(df, "v", "run", partitions=16).collect()}
     for i, v in rows:
         assert got[i] == sum(w for _, w in rows if w >= v)
 
@@ -49,14 +44,23 @@ def _brute_positions(rows, nulls_first):
     return {i: p + 1 for p, (i, _) in enumerate(sorted(rows, key=key))}
 
 
-def test_global_position_nulls_first_and_last(spark):
+def test_positions_nulls_first_and_last(spark):
     rows = _values(2, 250, 6)
     df = spark.createDataFrame(rows, "id bigint, v decimal(18,2)")
     for nulls_first in (True, False):
-        got = {r.id: r.pos for r in global_position(df, F.col("v"), "id", "pos", nulls_first, buckets=8).collect()}
+        key = F.col("v").asc_nulls_first() if nulls_first else F.col("v").asc_nulls_last()
+        got = {r.id: r.pos for r in positions(df, [key, F.col("id")], "pos", partitions=8).collect()}
         assert got == _brute_positions(rows, nulls_first)
 
 
+def test_positions_split_a_hot_key(spark):
+    # two thirds of the rows share one key; the id tiebreak still spreads them out
+    rows = [(i, Decimal("1.00") if i % 3 else Decimal(i)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id bigint, v decimal(18,2)")
+    got = {r.id: r.pos for r in positions(df, [F.col("v"), F.col("id")], "pos", partitions=6).collect()}
+    assert got == _brute_positions(rows, True)
+
+
 def test_ntile_matches_sql_definition(spark):
     for n in (1, 3, 4, 5, 7, 12, 23):
         df = spark.range(1, n + 1).withColumn("n", F.lit(n).cast("bigint"))
