@@ -17,6 +17,7 @@ from shoplens.plans import (
     customers,
     incremental,
     jobs,
+    models,
     profitability,
     quality,
     returns,
@@ -437,3 +438,30 @@ def stream_delivered_revenue_by_day(spark: SparkSession, path: str) -> DataFrame
 def stream_shipping_durations(spark: SparkSession, path: str) -> DataFrame:
     Shop.read(spark, path).check("order_status_log")
     return status_feed.shipping_durations(spark, path)
+
+
+# learned models
+
+
+def review_sentiment_classifier(spark: SparkSession, path: str) -> DataFrame:
+    return models.review_sentiment_classifier(Shop.read(spark, path))
+
+
+def customer_churn_model(spark: SparkSession, path: str) -> DataFrame:
+    return models.customer_churn_model(Shop.read(spark, path))
+
+
+def customer_kmeans_segments(spark: SparkSession, path: str) -> DataFrame:
+    return models.customer_kmeans_segments(Shop.read(spark, path))
+
+
+def product_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return models.product_recommendations(Shop.read(spark, path))
+
+
+def clv_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return models.clv_forecast(Shop.read(spark, path))
+
+
+def monthly_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return models.monthly_demand_forecast(Shop.read(spark, path))

@@ -1,12 +1,11 @@
 """Structured Streaming over the order status feed.
 
-The feed arrives in arrival order, and a redelivered event repeats its row exactly,
-``ingested_at`` included. Each query:
+A redelivered event repeats its row exactly. Each query:
 
-* drops redeliveries with ``dropDuplicatesWithinWatermark`` on ``event_id``, keyed
-  by a watermark on arrival time: a copy arriving soon is caught by the dedupe
-  state, a copy arriving later is older than the watermark and dropped, while
-  originals (in arrival order) are never late. State stays bounded by the delay;
+* drops redeliveries with ``dropDuplicates`` on ``event_id``. No watermark is used:
+  a watermark would drop a genuine event that arrives after much newer ones, and
+  the result must not depend on arrival order. The seen ids live in the state store
+  (RocksDB, on local disk and checkpointed), partitioned by ``event_id``;
 * keeps what it needs in Spark's state store (per day and status, or per order),
   with event time used only as data, so events that happened long ago still count;
 * writes each micro-batch through ``foreachBatch`` into its own ``batch_id``
@@ -18,6 +17,7 @@ The feed arrives in arrival order, and a redelivered event repeats its row exact
 from __future__ import annotations
 
 import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,6 @@ from shoplens.session import work_dir
 from shoplens.sources.tables import SCHEMAS
 
 FEED = "order_status_log"
-DEDUP_DELAY = "1 hour"
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 MICROS_PER_HOUR = 3600.0 * 1_000_000
 SLOW_DELIVERY_HOURS = 120
@@ -41,10 +40,9 @@ def read_feed(spark: SparkSession, folder: str, file_glob: str = f"{FEED}*.parqu
     return reader.parquet(folder)
 
 
-def distinct_events(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each event once per ``event_id``."""
-    arrived = feed.withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
-    return arrived.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark(["event_id"])
+def distinct_events(feed: DataFrame) -> DataFrame:
+    """Each event once per ``event_id``, whatever the order and timing of copies."""
+    return feed.dropDuplicates(["event_id"])
 
 
 def micros(c: str) -> Column:
