@@ -62,13 +62,17 @@ def top_k(df: DataFrame, k: int, value_col: str, tiebreak: Sequence[str]) -> Dat
 
 
 def grand_total(df: DataFrame, value_col: str, alias: str) -> DataFrame:
-    """One-row frame holding the sum of ``value_col``; safe to broadcast."""
+    """One-row frame holding the sum of ``value_col``."""
     return df.agg(F.sum(value_col).alias(alias))
 
 
 def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row (broadcast, so no shuffle)."""
-    return df.crossJoin(F.broadcast(total))
+    """Attach each column of a one-row aggregate to every row.
+
+    The values are scalar subqueries: Spark computes the aggregate once (merging
+    subqueries over the same plan) and inlines the values, with no join.
+    """
+    return df.select("*", *[total.select(c).scalar().alias(c) for c in total.columns])
 
 
 def tier(value: Column, total: Column, cuts: Sequence[tuple[Column, str]], otherwise: str) -> Column:
@@ -140,8 +144,7 @@ def running_total_desc(df: DataFrame, value_col: str, out_col: str, partitions:
     )
     total = grand_total(df, value_col, "_grand")
     return (
-        df.join(running, value_col, "left")
-        .crossJoin(F.broadcast(total))
+        with_total(df.join(running, value_col, "left"), total)
         .withColumn(out_col, F.when(F.col(value_col).isNull(), F.col("_grand")).otherwise(F.col(out_col)))
         .drop("_grand")
     )

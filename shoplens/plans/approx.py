@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import ACTIVE, REALIZED, month_label, status_in
+from shoplens.operators.ranking import with_total
 from shoplens.sources.tables import Shop
 
 # Relative standard deviation of the distinct-count sketch: 0.5%, so the 3% bound is
@@ -42,7 +43,7 @@ def approx_heavy_products(shop: Shop, share_pct: float = HEAVY_SHARE_PCT) -> Dat
     """Products holding at least ``share_pct`` percent of all order lines."""
     counts = shop.items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     total = shop.items.agg(F.count(F.lit(1)).alias("_total"))
-    j = counts.crossJoin(F.broadcast(total))
+    j = with_total(counts, total)
     share = F.col("_n") * 100.0 / F.col("_total")
     return j.filter(F.col("_n") * 100 >= F.col("_total") * share_pct).select(
         "product_id", share.alias("line_share_estimate")

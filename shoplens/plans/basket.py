@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import REALIZED, status_in
+from shoplens.operators.ranking import with_total
 from shoplens.sources.tables import Shop
 
 MIN_BASKETS = 20
@@ -45,7 +46,7 @@ def product_pair_affinity(shop: Shop, min_baskets: int = MIN_BASKETS) -> DataFra
     )
     sa = singles.withColumnRenamed("_item", "product_a").withColumnRenamed("_item_freq", "_na")
     sb = singles.withColumnRenamed("_item", "product_b").withColumnRenamed("_item_freq", "_nb")
-    j = pairs.join(sa, "product_a").join(sb, "product_b").crossJoin(F.broadcast(n_df))
+    j = with_total(pairs.join(sa, "product_a").join(sb, "product_b"), n_df)
     together = F.col("together").cast("double")
     return j.select(
         "product_a", "product_b", F.col("together").cast("bigint").alias("together"),

@@ -106,9 +106,9 @@ def cohort_retention_to_date(shop: Shop) -> DataFrame:
         F.count(F.lit(1)).alias("_n")
     )
     sizes = last.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    axis = cm.select("months_since_first").distinct()
-    # cohorts (months) x offsets (months): bounded by the calendar, not by the data volume
-    grid = sizes.crossJoin(F.broadcast(axis))
+    # the offsets seen in any cohort, as one sorted array (at most one per calendar month)
+    axis = cm.agg(F.array_sort(F.collect_set("months_since_first"))).scalar()
+    grid = sizes.select("*", F.explode(axis).alias("months_since_first"))
     g = grid.join(hist, ["cohort_month", "months_since_first"], "left")
     w = Window.partitionBy("cohort_month").orderBy(F.col("months_since_first").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -100,7 +100,7 @@ def _anchor(shop: Shop):
 
 
 def _at(features_of, shop: Shop, days_back: int) -> DataFrame:
-    """Features as of ``days_back`` days before the anchor (one broadcast row)."""
+    """Features as of ``days_back`` days before the anchor (read once as a single date)."""
     a = _anchor(shop).first()["_anchor"]
     return features_of(shop, F.date_sub(F.lit(a), days_back)), a
 
@@ -235,10 +235,10 @@ def monthly_units(shop: Shop) -> DataFrame:
     units = shop.items.join(o, "order_id").join(shop.products.select("product_id"), "product_id").groupBy(
         "product_id", "m").agg(F.sum("quantity").cast("double").alias("units"))
     span = o.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    months = span.select(F.explode(F.sequence("lo", "hi")).alias("m"))
     products = units.select("product_id").distinct()
-    # products x months of the calendar: both bounded (the catalog and the date range)
-    grid = products.crossJoin(F.broadcast(months))
+    # every product gets every month of the calendar span, so missing months read as 0
+    months = F.sequence(span.select("lo").scalar(), span.select("hi").scalar())
+    grid = products.select("product_id", F.explode(months).alias("m"))
     return grid.join(units, ["product_id", "m"], "left").fillna(0.0, ["units"])
 
 
@@ -271,7 +271,7 @@ def monthly_demand_forecast(shop: Shop) -> DataFrame:
     shifted = units.withColumn("lag_1", F.col("units"))
     for k in LAGS[1:]:
         shifted = shifted.withColumn(f"lag_{k}", F.lag("units", k - 1).over(w))
-    target = shifted.crossJoin(F.broadcast(last)).filter(F.col("m") == F.col("_last")).select(
+    target = shifted.filter(F.col("m") == last.scalar()).select(
         "product_id", (F.col("m") + 1).alias("m"), *[f"lag_{k}" for k in LAGS]).withColumn(
         "month_of_year", ((F.col("m") - 1) % 12 + 1).cast("double")).fillna(0.0)
     out = model.transform(target)
