@@ -14,6 +14,7 @@ Each module job
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +123,23 @@ def _result(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
+# Outputs of one job written at the same time. Each report is a separate Spark job
+# whose last stages have few tasks; submitting several at once keeps the other
+# executor slots busy instead of idling behind one report's final stage.
+CONCURRENT_OUTPUTS = 8
+
+
+def write_outputs(shop: Shop, outputs: dict[str, Report], out_dir: str) -> list[tuple[str, int]]:
+    """Write every report to ``out_dir/<name>``, several at once; return the row counts
+    in the order the outputs are listed."""
+    def write_one(name: str, report: Report) -> int:
+        return write_table(report(shop), f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_OUTPUTS) as pool:
+        futures = [(name, pool.submit(write_one, name, report)) for name, report in outputs.items()]
+        return [(name, future.result()) for name, future in futures]
+
+
 def run_module(shop: Shop, inputs: tuple[str, ...], outputs: dict[str, Report], out_dir: str,
                metrics: bool = False) -> DataFrame:
     """Check inputs, write the shared bases, then write every output of a module."""
@@ -129,8 +147,7 @@ def run_module(shop: Shop, inputs: tuple[str, ...], outputs: dict[str, Report],
     materialize_lines(shop, f"{out_dir}/_base/order_lines")
     if metrics:
         customers.materialize_customer_metrics(shop, f"{out_dir}/_base/customer_metrics")
-    counts = [(name, write_table(report(shop), f"{out_dir}/{name}")) for name, report in outputs.items()]
-    return _result(shop.spark, counts)
+    return _result(shop.spark, write_outputs(shop, outputs, out_dir))
 
 
 def revenue_analysis_job(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
