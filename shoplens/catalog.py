@@ -112,6 +112,10 @@ def revenue_category_share(spark: SparkSession, path: str) -> DataFrame:
     return revenue.revenue_category_share(Shop.read(spark, path))
 
 
+def state_revenue_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.state_revenue_by_month(Shop.read(spark, path))
+
+
 def avg_item_value_by_product(spark: SparkSession, path: str) -> DataFrame:
     return revenue.avg_item_value_by_product(Shop.read(spark, path))
 
@@ -246,6 +250,10 @@ def return_reasons_by_category(spark: SparkSession, path: str) -> DataFrame:
     return returns.return_reasons_by_category(Shop.read(spark, path))
 
 
+def ingredient_return_rate(spark: SparkSession, path: str) -> DataFrame:
+    return returns.ingredient_return_rate(Shop.read(spark, path))
+
+
 def returns_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return returns.returns_reconciliation(Shop.read(spark, path))
 
@@ -293,6 +301,10 @@ def customer_inter_order_gaps(spark: SparkSession, path: str) -> DataFrame:
     return customers.customer_inter_order_gaps(Shop.read(spark, path))
 
 
+def customer_repeat_purchase_interval_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_repeat_purchase_interval_by_category(Shop.read(spark, path))
+
+
 def customer_profile_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return jobs.write_customer_profiles(Shop.read(spark, path), _out(spark, "customer_profiles", path))
 

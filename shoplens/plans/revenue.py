@@ -638,3 +638,38 @@ FROM (SELECT {sql_year()} AS year, category, item_total FROM ({SQL_LINES}) l
       WHERE order_status = 'Delivered') d
 GROUP BY ROLLUP (year, category)
 """
+
+
+def state_revenue_by_month(shop: Shop) -> DataFrame:
+    """Delivered orders and header revenue per month and customer state, with each
+    state's percentage of the month's delivered revenue.
+
+    Orders are first reduced to one row per (month, customer), so guest checkouts,
+    however many, reach the customer join as one row per month. Guests, ids missing
+    from ``customers`` and customers without a state form the NULL state, so the
+    shares of a month add up to 100. The month total is a window over the small
+    aggregated result.
+    """
+    orders = delivered_orders(shop)
+    per_customer = orders.groupBy(month_label().alias("month"), "customer_id").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.sum("gross_amount").alias("realized_revenue")
+    )
+    states = per_customer.join(shop.customers.select("customer_id", "state"), "customer_id", "left")
+    s = states.groupBy("month", "state").agg(
+        F.sum("total_orders").alias("total_orders"), F.sum("realized_revenue").alias("realized_revenue")
+    )
+    month_total = F.sum("realized_revenue").over(Window.partitionBy("month"))
+    return s.select(
+        "month", "state", "total_orders", money("realized_revenue").alias("realized_revenue"),
+        pct("realized_revenue", month_total).alias("month_share_pct"),
+    )
+
+
+STATE_REVENUE_BY_MONTH_SQL = f"""
+WITH s AS (SELECT {sql_month('o.order_date')} AS month, c.state, count(*) AS n, sum(o.gross_amount) AS rev
+           FROM shop_orders o LEFT JOIN customers c ON c.customer_id = o.customer_id
+           WHERE o.order_status = 'Delivered' GROUP BY 1, 2)
+SELECT month, state, n AS total_orders, CAST(rev AS DOUBLE) AS realized_revenue,
+       {sql_pct('rev', 'sum(rev) OVER (PARTITION BY month)')} AS month_share_pct
+FROM s
+"""
