@@ -116,6 +116,10 @@ def state_revenue_by_month(spark: SparkSession, path: str) -> DataFrame:
     return revenue.state_revenue_by_month(Shop.read(spark, path))
 
 
+def shipping_fee_elasticity(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.shipping_fee_elasticity(Shop.read(spark, path))
+
+
 def avg_item_value_by_product(spark: SparkSession, path: str) -> DataFrame:
     return revenue.avg_item_value_by_product(Shop.read(spark, path))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import REALIZED, month_label, money, pct, ratio, status_in, year_label
@@ -673,3 +673,56 @@ SELECT month, state, n AS total_orders, CAST(rev AS DOUBLE) AS realized_revenue,
        {sql_pct('rev', 'sum(rev) OVER (PARTITION BY month)')} AS month_share_pct
 FROM s
 """
+
+
+def shipping_band(fee: Column) -> Column:
+    """'free' for a zero fee, else the whole-unit band it falls in, such as '4-5'."""
+    low = F.floor(fee).cast("bigint")
+    return F.when(fee == 0, F.lit("free")).otherwise(F.concat(low.cast("string"), F.lit("-"), (low + 1).cast("string")))
+
+
+def shipping_fee_elasticity(shop: Shop) -> DataFrame:
+    """Orders placed per month and shipping-fee band, the band's share of the month's
+    orders, and basket size (lines, units and line revenue per order), to judge
+    free-shipping thresholds.
+
+    Every order counts whatever its status, since the fee is shown at checkout. Lines
+    are reduced to one row per order before the join with the headers, so the join
+    is one-to-one on ``order_id``; an order without lines counts with an empty basket
+    and lines of unknown orders drop out.
+    """
+    baskets = shop.items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("item_total").alias("_value")
+    )
+    orders = shop.orders.select("order_id", month_label().alias("month"),
+                                shipping_band(F.col("shipping_fee")).alias("shipping_band"))
+    j = orders.join(baskets, "order_id", "left")
+    g = j.groupBy("month", "shipping_band").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).alias("_lines"),
+        F.coalesce(F.sum("_units"), F.lit(0)).alias("_units"),
+        F.sum("_value").alias("_value"),
+    )
+    month_orders = F.sum("orders").over(Window.partitionBy("month"))
+    return g.select(
+        "month", "shipping_band", "orders", pct("orders", month_orders).alias("month_order_share_pct"),
+        ratio("_lines", "orders").alias("avg_lines_per_order"),
+        ratio("_units", "orders").alias("avg_units_per_order"),
+        ratio("_value", "orders").alias("avg_basket_value"),
+    )
+
+
+SHIPPING_FEE_ELASTICITY_SQL = f"""
+WITH b AS (SELECT order_id, count(*) AS nl, sum(quantity) AS nu, sum(item_total) AS v
+           FROM order_items GROUP BY 1),
+     g AS (SELECT {sql_month('o.order_date')} AS month,
+                  CASE WHEN o.shipping_fee = 0 THEN 'free'
+                       ELSE CAST(CAST(floor(o.shipping_fee) AS BIGINT) AS VARCHAR) || '-' ||
+                            CAST(CAST(floor(o.shipping_fee) AS BIGINT) + 1 AS VARCHAR) END AS shipping_band,
+                  count(*) AS n, coalesce(sum(b.nl), 0) AS nl, coalesce(sum(b.nu), 0) AS nu, sum(b.v) AS v
+           FROM shop_orders o LEFT JOIN b ON b.order_id = o.order_id GROUP BY 1, 2)
+SELECT month, shipping_band, n AS orders, {sql_pct('n', 'sum(n) OVER (PARTITION BY month)')} AS month_order_share_pct,
+       {sql_ratio('nl', 'n')} AS avg_lines_per_order, {sql_ratio('nu', 'n')} AS avg_units_per_order,
+       {sql_ratio('v', 'n')} AS avg_basket_value
+FROM g
+"""
