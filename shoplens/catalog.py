@@ -17,6 +17,7 @@ from shoplens.plans import (
     customers,
     incremental,
     jobs,
+    launches,
     models,
     profitability,
     quality,
@@ -120,6 +121,10 @@ def shipping_fee_elasticity(spark: SparkSession, path: str) -> DataFrame:
     return revenue.shipping_fee_elasticity(Shop.read(spark, path))
 
 
+def product_cannibalisation_by_launch(spark: SparkSession, path: str) -> DataFrame:
+    return launches.product_cannibalisation_by_launch(Shop.read(spark, path))
+
+
 def avg_item_value_by_product(spark: SparkSession, path: str) -> DataFrame:
     return revenue.avg_item_value_by_product(Shop.read(spark, path))
 
