@@ -208,6 +208,7 @@ def dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
 def fit_recommender(strength: DataFrame, rank: int = 16):
     users = dense_ids(strength, "customer_id", "_u")
     items = dense_ids(strength, "product_id", "_i")
+    # items are the catalog's products (about 1,200, not growing with orders): safe to broadcast
     data = strength.join(users, "customer_id").join(F.broadcast(items), "product_id")
     als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True, rank=rank,
               regParam=0.05, alpha=10.0, maxIter=10, seed=SEED, coldStartStrategy="drop")
