@@ -395,6 +395,10 @@ def duplicate_reviews(spark: SparkSession, path: str) -> DataFrame:
     return reviews.duplicate_reviews(Shop.read(spark, path))
 
 
+def review_helpfulness_ranking(spark: SparkSession, path: str) -> DataFrame:
+    return reviews.review_helpfulness_ranking(Shop.read(spark, path))
+
+
 def rating_vs_return_rate(spark: SparkSession, path: str) -> DataFrame:
     return reviews.rating_vs_return_rate(Shop.read(spark, path))
 

@@ -1,11 +1,12 @@
 """Data-quality checks: splits keep every row once; cleaning is idempotent."""
 
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from shoplens.plans import approx, basket, quality, reviews
-from shoplens.sources.tables import Shop
+from shoplens.sources.tables import SCHEMAS, Shop
 from shoplens.testing import compare
 
 
@@ -41,7 +42,8 @@ def test_quality_and_review_reports_match_sql(spark, data_dir):
     for mod, name in [(quality, "validate_orders"), (quality, "validate_order_items"),
                       (quality, "clean_customers"), (quality, "order_amount_reconciliation"),
                       (reviews, "product_rating_summary"), (reviews, "duplicate_reviews"),
-                      (reviews, "rating_vs_return_rate"), (basket, "product_pair_affinity")]:
+                      (reviews, "rating_vs_return_rate"), (reviews, "review_helpfulness_ranking"),
+                      (basket, "product_pair_affinity")]:
         ok, msg = compare(getattr(mod, name)(shop), getattr(mod, f"{name.upper()}_SQL"), root)
         assert ok, (name, msg)
 
@@ -72,3 +74,27 @@ def test_approximate_reports_stay_within_bounds(spark, data_dir):
     shares = {r.product_id: 100.0 * r["count"] / total for r in shop.items.groupBy("product_id").count().collect()}
     assert all(p in heavy for p, s in shares.items() if s >= 1.0)
     assert all(shares[p] >= 0.9 and abs(heavy[p] - shares[p]) <= 0.1 for p in heavy)
+
+
+def test_helpfulness_ranking_against_brute_force(spark):
+    # made-up reviews: ties on votes and dates, NULL votes, a NULL product, a repeated
+    # submission and one product holding most of the rows
+    d1, d2 = date(2024, 1, 1), date(2024, 2, 1)
+    rows = [(i, 100 + i, 1, None, 4, "t", f"text {i}", d1 if i % 2 else d2, i % 3) for i in range(1, 40)]
+    rows += [
+        (50, 7, 2, None, 5, "t", "Great", d1, 10),
+        (51, 7, 2, None, 5, "t", "  great ", d1, 10),
+        (52, 8, 2, None, 2, "t", "bad", d1, None),
+        (53, 9, 2, None, 3, "t", "ok", d2, 10),
+        (54, 9, None, None, 3, "t", "ok", d2, 1),
+    ]
+    shop = Shop.from_frames(spark, reviews=spark.createDataFrame(rows, SCHEMAS["reviews"]))
+    got = {(r.review_id, r.helpfulness_rank) for r in reviews.review_helpfulness_ranking(shop).collect()}
+
+    kept = [r for r in rows if r[0] != 51]
+    expected = set()
+    for product in {r[2] for r in kept}:
+        group = [r for r in kept if r[2] == product]
+        group.sort(key=lambda r: (r[8] is None, -(r[8] or 0), -r[7].toordinal(), r[0]))
+        expected |= {(r[0], i + 1) for i, r in enumerate(group)}
+    assert got == expected
