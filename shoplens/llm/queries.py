@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import content_sort, personal_data
+from shoplens.llm import content_sort, near_duplicates, personal_data
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     return personal_data.personal_data_report(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 per cent of their word pairs."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=2, percent=80)
