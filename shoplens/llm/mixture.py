@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.common import WORD, written
 from shoplens.llm.permutation import permuted
-from shoplens.llm.words import in_pieces
+from shoplens.llm.words import in_pieces, text_bytes, word_starts
 
 #: Words of a block, and slots of an output shard.
 BLOCK_WORDS, SHARD_SLOTS = 64, 16_384
@@ -92,6 +92,12 @@ def shard_counts(shard: int, slots: np.ndarray, shard_slots: int, seed: int) ->
     return here, before
 
 
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_pieces(batches, "body"):
+        size = np.diff(word_starts(*text_bytes(batch.column("body")))[1])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(size, pa.int64())], ["doc_id", "print", "source", "size"])
+
+
 def _slots(sources: list[Source], shard_slots: int, seed: int):
     """For each shard, its slots with the source and the block that fill them."""
     slots, blocks = np.array([s.slots for s in sources], np.int64), [s.blocks for s in sources]
@@ -140,9 +146,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("doc_id", "text", "source").alias("print"))
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    lines = rows.select("doc_id", "print", F.col("row.source").alias("source"), F.col("row.text").alias("text"))
-    lines = written(lines.select("doc_id", "print", "source", size.alias("size")), "sizes").distinct()
+    texts = rows.select("doc_id", "print", F.col("row.source").cast("string").alias("source"), F.coalesce("row.text", F.lit("")).alias("body"))
+    lines = written(texts.mapInArrow(_sizes, "doc_id long, print long, source string, size long"), "sizes").distinct()
 
     totals = lines.groupBy("source").agg(F.sum("size").alias("words")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
