@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import saved
+from shoplens.llm.common import saved, written
 from shoplens.llm.components import components
 from shoplens.llm.words import in_pieces, mix, run_hashes, word_hashes
 
@@ -114,11 +114,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     a null component_id, and kept. Columns other than doc_id and text are ignored.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("body"))
-    signed = saved(named.mapInArrow(_sign(shingle_words), "id long, n long, print1 long, print2 long, keys array<long>"))
+    signed = written(named.mapInArrow(_sign(shingle_words), "id long, n long, print1 long, print2 long, keys array<long>"), "signatures")
     filled = signed.where("n > 0 and id is not null")
     node = ["print1", "print2", "n"]
-    nodes = saved(filled.groupBy(*node).agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
-    buckets = nodes.select("id", F.col("n").alias("size"), F.explode("keys").alias("key"))
+    nodes = written(filled.groupBy(*node).agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "nodes")
+    buckets = nodes.select("id", F.col("n").cast("int").alias("size"), F.explode("keys").alias("key"))
+    # Most keys belong to one document; only the others are shuffled again.
+    shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
+    buckets = written(buckets.join(shared, "key", "left_semi"), "buckets")
     similar_size = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
 
     links, tested = None, None
