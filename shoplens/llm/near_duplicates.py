@@ -26,8 +26,9 @@ from shoplens.llm.components import components
 from shoplens.llm.words import in_pieces, mix, run_hashes, word_hashes
 
 CHUNKS, SYMBOLS, SYMBOL_BITS = 9, 6, 16
-#: Rounds in which buckets compare their members with one hub before comparing the rest.
-HUB_ROUNDS = 2
+#: Buckets compare their members with one hub in each round, at least LEAST_ROUNDS times and
+#: until the pairs that are left are fewer than PAIRS_LEFT times the documents.
+LEAST_ROUNDS, MOST_ROUNDS, PAIRS_LEFT = 2, 8, 0.5
 
 _random = np.random.default_rng(7)
 _FACTOR = _random.integers(0, 2**63, CHUNKS * SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -47,18 +48,22 @@ def _shingles(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def _keys(sets: list[np.ndarray]) -> np.ndarray:
-    """For each non-empty set the CHUNKS * SYMBOLS keys of its signature."""
+def _signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """For each non-empty set its CHUNKS * SYMBOLS small MinHash values."""
     at = np.cumsum([0, *map(len, sets[:-1])])
     values = np.concatenate(sets)
     least = np.empty((len(sets), CHUNKS * SYMBOLS), np.uint64)
     for k in range(CHUNKS * SYMBOLS):
         least[:, k] = np.minimum.reduceat(values * _FACTOR[k] + _SHIFT[k], at)
-    signature = mix(least) & np.uint64(2**SYMBOL_BITS - 1)
+    return (mix(least) & np.uint64(2**SYMBOL_BITS - 1)).astype("<u2")
+
+
+def _keys(signatures: np.ndarray) -> np.ndarray:
+    """For each signature one key for every value that may be left out of its chunk."""
     place = np.arange(CHUNKS * SYMBOLS, dtype=np.uint64) << np.uint64(32)
-    symbols = mix(signature + place).reshape(len(sets), CHUNKS, SYMBOLS)
+    symbols = mix(signatures.astype(np.uint64) + place).reshape(-1, CHUNKS, SYMBOLS)
     left_out = symbols.sum(axis=2, keepdims=True, dtype=np.uint64) - symbols
-    return mix(left_out + _FACTOR.reshape(1, CHUNKS, SYMBOLS)).reshape(len(sets), -1)
+    return mix(left_out + _FACTOR.reshape(1, CHUNKS, SYMBOLS)).reshape(len(signatures), -1)
 
 
 def _lists(values: np.ndarray, sizes: list[int]) -> pa.Array:
@@ -70,16 +75,26 @@ def _sign(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
         for batch in in_pieces(batches, "body"):
             sets = _shingles(batch.column("body"), size)
             full = [s for s in sets if len(s)]
-            keys = _keys(full) if full else np.zeros((0, CHUNKS * SYMBOLS), np.uint64)
+            signatures = iter(_signatures(full) if full else ())
             prints = [int(s.sum(dtype=np.uint64)) ^ len(s) for s in sets], [int(mix(s).sum(dtype=np.uint64)) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                 *[pa.array(np.array(p, np.uint64).view(np.int64)) for p in prints],
-                _lists(keys.ravel(), [CHUNKS * SYMBOLS * bool(len(s)) for s in sets]),
-            ], ["id", "n", "print1", "print2", "keys"])
+                pa.array([next(signatures).tobytes() if len(s) else None for s in sets], pa.binary()),
+            ], ["id", "n", "print1", "print2", "signature"])
     return run
 
 
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each key of each signature."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, 2000):
+            ids, sizes, signatures = batch.slice(a, 2000).columns
+            keys = _keys(np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(len(ids), -1))
+            of = pa.array(np.repeat(np.arange(len(ids)), keys.shape[1]))
+            yield pa.RecordBatch.from_arrays([ids.take(of), sizes.take(of), pa.array(keys.ravel().view(np.int64))], ["id", "size", "key"])
+
+
 def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "body"):
@@ -91,7 +106,6 @@ def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 
 def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    pairs = saved(pairs)
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = saved(rows.join(wanted, "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>"))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -114,43 +128,45 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     a null component_id, and kept. Columns other than doc_id and text are ignored.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("body"))
-    signed = written(named.mapInArrow(_sign(shingle_words), "id long, n long, print1 long, print2 long, keys array<long>"), "signatures")
+    signed = written(named.mapInArrow(_sign(shingle_words), "id long, n long, print1 long, print2 long, signature binary"), "signatures")
     filled = signed.where("n > 0 and id is not null")
     node = ["print1", "print2", "n"]
-    nodes = written(filled.groupBy(*node).agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "nodes")
-    buckets = nodes.select("id", F.col("n").cast("int").alias("size"), F.explode("keys").alias("key"))
+    nodes = written(filled.groupBy(*node).agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "nodes")
+    buckets = nodes.select("id", F.col("n").cast("int").alias("size"), "signature").mapInArrow(_index, "id long, size int, key long")
     # Most keys belong to one document; only the others are shuffled again.
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
     buckets = written(buckets.join(shared, "key", "left_semi"), "buckets")
     similar_size = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
 
-    links, tested = None, None
-    members = buckets.withColumn("part", F.col("id"))
-    for k in range(HUB_ROUNDS + 1):
-        # Buckets that hold more than one component, with a hub from one of them.
-        hub = F.min if k % 2 == 0 else F.max
-        mixed = (members.groupBy("key").agg(hub(F.struct("part", "id", "size")).alias("hub"), F.min("part").alias("low"),
-                                            F.max("part").alias("high")).where("low < high"))
-        if k < HUB_ROUNDS:
-            pairs = (members.join(mixed, "key").where(F.col("part") != F.col("hub.part"))
+    links, tested, grouped = None, None, nodes.select("id", F.col("id").alias("component"))
+    documents = nodes.count()
+    for k in range(MOST_ROUNDS + 1):
+        members = buckets.join(grouped, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("part"))
+        # Buckets that hold more than one component, with a hub that differs from round to round.
+        chosen = F.min(F.struct(F.xxhash64("part", F.lit(k)), "part", "id", "size")).alias("hub")
+        mixed = members.groupBy("key").agg(chosen, F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high")
+        mixed = saved(mixed.select("key", "hub", "n"))
+        last = k == MOST_ROUNDS
+        if k >= LEAST_ROUNDS and not last:
+            last = (mixed.agg(F.sum(F.col("n") * F.col("n") / 2)).first()[0] or 0) <= PAIRS_LEFT * documents
+        rest = members.join(mixed, "key")
+        if not last:
+            pairs = (rest.where(F.col("part") != F.col("hub.part"))
                      .select(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.size").alias("size_a"),
                              F.col("size").alias("size_b")))
         else:
-            rest = members.join(mixed.select("key"), "key")
             other = rest.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"), F.col("size").alias("size_b"))
             pairs = (rest.select("key", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("size").alias("size_a"))
                      .join(other, "key").where("part_a < part_b"))
         pairs = pairs.where(similar_size).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        if links is not None and pairs.isEmpty():
-            continue
-        tested = pairs if tested is None else tested.union(pairs)
-        found = _confirmed(pairs, named, shingle_words, percent)
-        links = saved(found if links is None else links.union(found))
-        grouped = saved(components(links))
-        if k < HUB_ROUNDS:
-            members = (buckets.join(grouped, "id", "left")
-                       .select("key", "id", "size", F.coalesce("component", "id").alias("part")))
+        if not pairs.isEmpty():
+            tested = pairs if tested is None else tested.union(pairs)
+            found = _confirmed(pairs, named, shingle_words, percent)
+            links = saved(found if links is None else links.union(found))
+            grouped = saved(components(links))
+        if last:
+            break
 
     named_nodes = (nodes.select(*node, "id").join(grouped, "id", "left")
                    .select(*node, F.coalesce("component", "id").alias("component")))
