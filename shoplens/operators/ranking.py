@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import col_of, int_div
+from shoplens.session import checkpointed
 
 
 
@@ -95,7 +96,7 @@ def positions(df: DataFrame, order: Sequence[Column], out_col: str, partitions:
     inside the partition.
     """
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint()
+    ranged = checkpointed(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_seq", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     )
@@ -124,11 +125,11 @@ def running_total_desc(df: DataFrame, value_col: str, out_col: str, partitions:
     The input is read three times (values, grand total, final join), so it is
     checkpointed first, in the session's checkpoint folder.
     """
-    df = df.checkpoint()
+    df = checkpointed(df)
     distinct = df.filter(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.sum(value_col).alias("_w"))
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(value_col).desc()]
-    ranged = distinct.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint()
+    ranged = checkpointed(distinct.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
     zero = F.lit(0).cast(ranged.schema["_w"].dataType)
     sums = ranged.groupBy("_pid").agg(F.sum("_w").alias("_psum"))

@@ -1,13 +1,12 @@
 """Market baskets: which products are bought together in delivered orders.
 
-Frequent pairs are mined with Spark ML's FP-Growth, which grows itemsets only from
-items that are frequent on their own and never lists every pair of every basket.
-Support, confidence and lift are then computed exactly from the mined counts.
+Products in too few baskets cannot be in a frequent pair and are dropped first. The rest
+are paired within each order and counted, so the counts are at most one per pair of
+catalog products.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,38 +17,26 @@ from shoplens.sources.tables import Shop
 MIN_BASKETS = 20
 
 
-def baskets(shop: Shop) -> DataFrame:
-    """One row per delivered order with lines: the distinct products it holds."""
+def basket_products(shop: Shop) -> DataFrame:
+    """Each product once per delivered order that holds it."""
     delivered = shop.orders.filter(status_in(REALIZED)).select("order_id")
-    lines = shop.items.select("order_id", "product_id").join(delivered, "order_id")
-    return lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+    return shop.items.select("order_id", "product_id").join(delivered, "order_id").distinct()
 
 
 def product_pair_affinity(shop: Shop, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Unordered product pairs found together in at least ``min_baskets`` delivered
     orders, with support, confidence (a -> b) and lift."""
-    b = baskets(shop)
-    n_df = b.agg(F.count(F.lit(1)).alias("_n"))
-    n = n_df.first()["_n"]
-    if not n:
-        schema = "product_a bigint, product_b bigint, together bigint, support double, confidence_ab double, lift double"
-        return shop.spark.createDataFrame([], schema)
-    # Half a basket below the threshold, so the ceiling FP-Growth takes is exactly min_baskets.
-    model = FPGrowth(itemsCol="items", minSupport=(min_baskets - 0.5) / n).fit(b)
-    sets = model.freqItemsets
-    singles = sets.filter(F.size("items") == 1).select(
-        F.col("items")[0].alias("_item"), F.col("freq").alias("_item_freq")
-    )
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").alias("together"),
-    )
-    sa = singles.withColumnRenamed("_item", "product_a").withColumnRenamed("_item_freq", "_na")
-    sb = singles.withColumnRenamed("_item", "product_b").withColumnRenamed("_item_freq", "_nb")
-    j = with_total(pairs.join(sa, "product_a").join(sb, "product_b"), n_df)
+    held = basket_products(shop)
+    orders = held.agg(F.countDistinct("order_id").alias("_n"))
+    singles = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets")).filter(F.col("_baskets") >= min_baskets)
+    kept = held.join(singles, "product_id")
+    a = kept.select("order_id", F.col("product_id").alias("product_a"), F.col("_baskets").alias("_na"))
+    b = kept.select("order_id", F.col("product_id").alias("product_b"), F.col("_baskets").alias("_nb"))
+    pairs = (a.join(b, "order_id").filter("product_a < product_b").groupBy("product_a", "product_b", "_na", "_nb")
+             .agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= min_baskets))
     together = F.col("together").cast("double")
-    return j.select(
-        "product_a", "product_b", F.col("together").cast("bigint").alias("together"),
+    return with_total(pairs, orders).select(
+        "product_a", "product_b", "together",
         (together / F.col("_n")).alias("support"),
         (together / F.col("_na")).alias("confidence_ab"),
         (together * F.col("_n") / (F.col("_na").cast("double") * F.col("_nb"))).alias("lift"),

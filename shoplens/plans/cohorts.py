@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import ACTIVE, month_index, month_label, pct, status_in
-from shoplens.functions.sql_text import sql_month, sql_pct
 from shoplens.sources.tables import Shop
 
 
@@ -48,14 +47,6 @@ def cohort_sizes(shop: Shop) -> DataFrame:
     )
 
 
-COHORT_SIZES_SQL = f"""
-SELECT {sql_month('first_date')} AS cohort_month, count(customer_id) AS cohort_size
-FROM (SELECT customer_id, min(order_date) AS first_date FROM shop_orders
-      WHERE order_status IN ('Delivered', 'In Transit') GROUP BY 1) f
-GROUP BY 1
-"""
-
-
 def cohort_retention_exact_month(shop: Shop) -> DataFrame:
     """Share of each cohort active exactly n calendar months after its first order;
     cells without activity are absent."""
@@ -71,26 +62,6 @@ def cohort_retention_exact_month(shop: Shop) -> DataFrame:
                     pct("active_customers", "cohort_size").alias("retention_pct"))
 
 
-_SQL_ACTIVITY = """
-WITH a AS (SELECT customer_id, order_date FROM shop_orders
-           WHERE order_status IN ('Delivered', 'In Transit') AND customer_id IS NOT NULL),
-     f AS (SELECT customer_id, min(order_date) AS first_date FROM a GROUP BY 1),
-     act AS (SELECT a.customer_id, strftime(f.first_date, '%Y-%m') AS cohort_month,
-                    12 * (year(a.order_date) - year(f.first_date)) + month(a.order_date) - month(f.first_date)
-                        AS months_since_first
-             FROM a JOIN f ON f.customer_id = a.customer_id)
-"""
-
-COHORT_RETENTION_EXACT_MONTH_SQL = f"""
-{_SQL_ACTIVITY},
-     c AS (SELECT cohort_month, months_since_first, count(DISTINCT customer_id) AS n FROM act GROUP BY 1, 2),
-     s AS (SELECT cohort_month, count(DISTINCT customer_id) AS size FROM act WHERE months_since_first = 0 GROUP BY 1)
-SELECT c.cohort_month, s.size AS cohort_size, CAST(c.months_since_first AS BIGINT) AS months_since_first,
-       c.n AS active_customers, {sql_pct('c.n', 's.size')} AS retention_pct
-FROM c LEFT JOIN s ON s.cohort_month = c.cohort_month
-"""
-
-
 def cohort_retention_to_date(shop: Shop) -> DataFrame:
     """Share of each cohort whose latest active order is at least n months after the
     first, for every offset n seen in any cohort (0 where a cohort is too young).
@@ -116,16 +87,3 @@ def cohort_retention_to_date(shop: Shop) -> DataFrame:
     g = g.withColumn("retained_customers", F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(w).cast("bigint"))
     return g.select("cohort_month", "cohort_size", "months_since_first", "retained_customers",
                     pct("retained_customers", "cohort_size").alias("retention_pct"))
-
-
-COHORT_RETENTION_TO_DATE_SQL = f"""
-{_SQL_ACTIVITY},
-     last AS (SELECT customer_id, cohort_month, max(months_since_first) AS last_offset FROM act GROUP BY 1, 2),
-     sizes AS (SELECT cohort_month, count(*) AS size FROM last GROUP BY 1),
-     axis AS (SELECT DISTINCT months_since_first FROM act)
-SELECT s.cohort_month, s.size AS cohort_size, CAST(x.months_since_first AS BIGINT) AS months_since_first,
-       count(l.customer_id) AS retained_customers, {sql_pct('count(l.customer_id)', 's.size')} AS retention_pct
-FROM sizes s CROSS JOIN axis x
-LEFT JOIN last l ON l.cohort_month = s.cohort_month AND l.last_offset >= x.months_since_first
-GROUP BY s.cohort_month, s.size, x.months_since_first
-"""

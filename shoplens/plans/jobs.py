@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.measures import money
 from shoplens.operators.lines import materialize_lines, order_lines
 from shoplens.plans import cohorts, customers, profitability, quality, returns, revenue
-from shoplens.session import work_dir
 from shoplens.sources.tables import Shop
 
 Report = Callable[[Shop], DataFrame]
@@ -108,11 +107,6 @@ MODULE_INPUTS = {
 }
 
 
-def default_output(spark: SparkSession, name: str) -> str:
-    """Where a job writes when no folder is given: under the shared checkpoint folder."""
-    return f"{work_dir(spark)}/shoplens/{name}"
-
-
 def write_table(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df`` and return its row count."""
     df.write.mode("overwrite").parquet(path)
@@ -190,9 +184,13 @@ ENRICHED_COLUMNS = ["order_id", "product_id", "quantity", "item_total", "order_d
 
 
 def write_enriched_order_lines(shop: Shop, path: str) -> DataFrame:
-    """Write the enriched lines partitioned by month, replacing only the months written."""
-    (enriched_lines(shop).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+    """Replace the table at ``path`` with the enriched lines, partitioned by month.
+
+    Months that are gone from the orders go from the table too. Rows are gathered by month
+    before writing, in even parts, so that a month has few files.
+    """
+    (enriched_lines(shop).hint("rebalance", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("month").parquet(path))
     return shop.spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
@@ -241,23 +239,3 @@ SELECT i.order_id, i.product_id, i.quantity, CAST(i.item_total AS DOUBLE) AS ite
        CAST(i.item_total - i.quantity * p.cost_price AS DOUBLE) AS line_profit
 FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id JOIN products p ON p.product_id = i.product_id
 """
-
-
-def _sql_row_counts(outputs: dict[str, Report]) -> str:
-    """Row count of every output of a job, from each output's own SQL statement."""
-    from shoplens.plans import cohorts as _c, customers as _cu, profitability as _p, returns as _r, revenue as _rv
-
-    parts = []
-    for name in outputs:
-        for mod in (_rv, _p, _r, _cu, _c):
-            sql = getattr(mod, f"{name.upper()}_SQL", None)
-            if sql is not None:
-                parts.append(f"SELECT '{name}' AS output, count(*) AS row_count FROM ({sql}) q")
-                break
-    return "\nUNION ALL\n".join(parts)
-
-
-REVENUE_ANALYSIS_JOB_SQL = _sql_row_counts(REVENUE_OUTPUTS)
-PROFITABILITY_ANALYSIS_JOB_SQL = _sql_row_counts(PROFITABILITY_OUTPUTS)
-RETURN_RATE_ANALYSIS_JOB_SQL = _sql_row_counts(RETURN_OUTPUTS)
-CUSTOMER_SEGMENTATION_JOB_SQL = _sql_row_counts(CUSTOMER_OUTPUTS)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.measures import REALIZED, month_index, money, pct
+from shoplens.functions.measures import REALIZED, month_index, money, pct, status_in
 from shoplens.functions.sql_text import SQL_LINES, sql_pct
 from shoplens.operators.lines import order_lines
 from shoplens.sources.tables import Shop
@@ -37,7 +37,10 @@ def product_cannibalisation_by_launch(shop: Shop) -> DataFrame:
         .agg(F.sum("item_total").alias("_rev"))
     )
     category_monthly = monthly.groupBy("category", "_m").agg(F.sum("_rev").alias("_cat_rev"))
-    bounds = monthly.agg(F.struct(F.min("_m").alias("lo"), F.max("_m").alias("hi"))).scalar()
+    # a month is over once orders of its last day are delivered
+    delivered = shop.orders.filter(status_in(REALIZED)).agg(
+        F.min(month_index("order_date")).alias("lo"), (month_index(F.date_add(F.max("order_date"), 1)) - 1).alias("hi"))
+    bounds = delivered.select(F.struct("lo", "hi").alias("b")).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
 
     launch = month_index("launch_date")
@@ -75,7 +78,8 @@ def product_cannibalisation_by_launch(shop: Shop) -> DataFrame:
 PRODUCT_CANNIBALISATION_BY_LAUNCH_SQL = f"""
 WITH m AS (SELECT category, product_id, year(order_date) * 12 + month(order_date) AS mi, sum(item_total) AS rev
            FROM ({SQL_LINES}) l WHERE order_status = 'Delivered' GROUP BY 1, 2, 3),
-     b AS (SELECT min(mi) AS lo, max(mi) AS hi FROM m),
+     d AS (SELECT min(order_date) AS first, max(order_date) + 1 AS after FROM shop_orders WHERE order_status = 'Delivered'),
+     b AS (SELECT year(first) * 12 + month(first) AS lo, year(after) * 12 + month(after) - 1 AS hi FROM d),
      k AS (SELECT p.product_id, p.product_name, p.category, p.launch_date,
                   year(p.launch_date) * 12 + month(p.launch_date) AS lm
            FROM products p, b

@@ -208,8 +208,7 @@ def dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
 def fit_recommender(strength: DataFrame, rank: int = 16):
     users = dense_ids(strength, "customer_id", "_u")
     items = dense_ids(strength, "product_id", "_i")
-    # items are the catalog's products (about 1,200, not growing with orders): safe to broadcast
-    data = strength.join(users, "customer_id").join(F.broadcast(items), "product_id")
+    data = strength.join(users, "customer_id").join(items, "product_id")
     als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True, rank=rank,
               regParam=0.05, alpha=10.0, maxIter=10, seed=SEED, coldStartStrategy="drop")
     return als.fit(data), users, items
@@ -221,7 +220,7 @@ def product_recommendations(shop: Shop, n: int = RECOMMENDATIONS) -> DataFrame:
     recs = model.recommendForAllUsers(n).select("_u", F.posexplode("recommendations").alias("_pos", "_r"))
     recs = recs.select("_u", (F.col("_pos") + 1).cast("int").alias("rank"),
                        F.col("_r._i").alias("_i"), F.col("_r.rating").cast("double").alias("score"))
-    return recs.join(users, "_u").join(F.broadcast(items), "_i").select("customer_id", "product_id", "rank", "score")
+    return recs.join(users, "_u").join(items, "_i").select("customer_id", "product_id", "rank", "score")
 
 
 # ---------------------------------------------------------------- demand forecast
@@ -231,8 +230,15 @@ LAGS = (1, 2, 3, 12)
 
 
 def monthly_units(shop: Shop) -> DataFrame:
-    """Delivered units per product and month index, with missing months as 0."""
-    o = shop.orders.filter(status_in(REALIZED)).select("order_id", month_index("order_date").alias("m"))
+    """Delivered units per product and finished month, with missing months as 0.
+
+    The last month with deliveries is finished once orders of its last day are delivered;
+    until then it is left out, since its units would read as a fall in demand.
+    """
+    delivered = shop.orders.filter(status_in(REALIZED))
+    newest = delivered.agg(F.max("order_date").alias("day"))
+    after = newest.select(month_index(F.date_add("day", 1)).alias("m")).scalar()
+    o = delivered.select("order_id", month_index("order_date").alias("m")).filter(F.col("m") < after)
     units = shop.items.join(o, "order_id").join(shop.products.select("product_id"), "product_id").groupBy(
         "product_id", "m").agg(F.sum("quantity").cast("double").alias("units"))
     span = o.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))

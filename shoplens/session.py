@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,7 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -50,3 +51,9 @@ def work_dir(spark: SparkSession) -> str:
     scratch = tempfile.mkdtemp(prefix="shoplens-")
     sc.setCheckpointDir(scratch)
     return (sc.getCheckpointDir() or scratch).rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared working folder."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()

@@ -2,7 +2,7 @@
 
 A redelivered event repeats its row exactly. Each query:
 
-* drops redeliveries with ``dropDuplicates`` on ``event_id``. No watermark is used:
+* drops redeliveries with ``dropDuplicates`` on ``event_id`` where copies would count. No watermark is used:
   a watermark would drop a genuine event that arrives after much newer ones, and
   the result must not depend on arrival order. The seen ids live in the state store
   (RocksDB, on local disk and checkpointed), partitioned by ``event_id``;
@@ -23,21 +23,28 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.measures import money
 from shoplens.session import work_dir
+from shoplens.sources.files import matching
 from shoplens.sources.tables import SCHEMAS
 
 FEED = "order_status_log"
-LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
+LATE_AFTER_HOURS = 24
 MICROS_PER_HOUR = 3600.0 * 1_000_000
 SLOW_DELIVERY_HOURS = 120
 
 
-def read_feed(spark: SparkSession, folder: str, file_glob: str = f"{FEED}*.parquet",
+def read_feed(spark: SparkSession, folder: str, names: str = f"{FEED}*.parquet",
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The status feed as a stream of Parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(SCHEMAS[FEED]).option("pathGlobFilter", file_glob)
+    """The status feed in ``folder`` as a stream.
+
+    ``names`` matches single files, tables that Spark wrote as folders of part files, or
+    both. A feed that matches nothing raises FileNotFoundError.
+    """
+    if not matching(spark, f"{folder}/{names}"):
+        raise FileNotFoundError(f"no status feed matches {folder}/{names}")
+    reader = spark.readStream.schema(SCHEMAS[FEED])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{names}")
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
@@ -45,8 +52,12 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["event_id"])
 
 
-def micros(c: str) -> Column:
-    return F.unix_micros(F.col(c).cast("timestamp"))
+def hours_between(start: str, end: str) -> Column:
+    """Hours from one zone-less time to another; the session's time zone plays no part."""
+    gap = F.col(end) - F.col(start)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    whole = (part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return (whole.cast("long") * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")) / MICROS_PER_HOUR
 
 
 def run_to_table(stream: DataFrame, table: str, checkpoint: str, mode: str = "update") -> None:
@@ -90,11 +101,8 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def _has_output(spark: SparkSession, table: str) -> bool:
-    try:
-        spark.read.parquet(table).schema
-        return True
-    except Exception:
-        return False
+    """Whether any batch has been written."""
+    return bool(matching(spark, f"{table}/batch_id=*/_SUCCESS"))
 
 
 # ---------------------------------------------------------------- queries
@@ -123,10 +131,10 @@ def late_events(spark: SparkSession, folder: str, state_dir: str | None = None,
                 feed: DataFrame | None = None) -> DataFrame:
     """Quarantine of events that arrived more than 24 hours after they happened."""
     q = FeedQuery(spark, "late_events", folder, state_dir)
-    events = distinct_events(feed if feed is not None else read_feed(spark, folder))
-    lag = micros("ingested_at") - micros("event_time")
-    late = events.filter(lag > LATE_AFTER_MICROS).select(
-        "event_id", "order_id", "status", "event_time", (lag / MICROS_PER_HOUR).alias("lateness_hours"))
+    lag = hours_between("event_time", "ingested_at")
+    # few events are late, so only their ids are kept to drop redeliveries
+    events = distinct_events((feed if feed is not None else read_feed(spark, folder)).filter(lag > LATE_AFTER_HOURS))
+    late = events.select("event_id", "order_id", "status", "event_time", lag.alias("lateness_hours"))
     q.run(late, mode="append")
     if not _has_output(spark, q.table):
         return _empty(spark, "event_id bigint, order_id bigint, status string, event_time timestamp_ntz, "
@@ -171,20 +179,17 @@ def delivered_revenue_by_day(spark: SparkSession, folder: str, orders: DataFrame
                              state_dir: str | None = None, feed: DataFrame | None = None) -> DataFrame:
     """Orders reaching delivery per day, with their header value.
 
-    Delivered events are joined to the order headers inside the stream (a
-    stream-static join) and the state keeps each order's earliest delivery, so a late
-    event that happened earlier moves the order to its own day.
+    The state keeps each order's earliest delivery, so a late event that happened earlier
+    moves the order to its own day. Order headers are joined when the result is read, so a
+    header may arrive after its events.
     """
     q = FeedQuery(spark, "delivered_revenue_by_day", folder, state_dir)
-    events = distinct_events(feed if feed is not None else read_feed(spark, folder))
-    delivered = events.filter(F.col("status") == "Delivered").join(
-        orders.select("order_id", "gross_amount"), "order_id")
-    per_order = delivered.groupBy("order_id").agg(
-        F.min("event_time").alias("delivered_at"), F.max("gross_amount").alias("gross_amount"))
-    q.run(per_order)
+    events = feed if feed is not None else read_feed(spark, folder)  # a minimum ignores copies
+    q.run(events.filter(F.col("status") == "Delivered").groupBy("order_id").agg(F.min("event_time").alias("delivered_at")))
     if not _has_output(spark, q.table):
         return _empty(spark, "delivery_date date, delivered_orders bigint, delivered_value double")
-    latest = latest_per_key(spark, q.table, ["order_id"], ["delivered_at", "gross_amount"])
+    latest = latest_per_key(spark, q.table, ["order_id"], ["delivered_at"]).join(
+        orders.select("order_id", "gross_amount"), "order_id")
     return latest.groupBy(F.to_date("delivered_at").alias("delivery_date")).agg(
         F.count(F.lit(1)).alias("delivered_orders"), money(F.sum("gross_amount")).alias("delivered_value"))
 
@@ -201,7 +206,7 @@ def shipping_durations(spark: SparkSession, folder: str, state_dir: str | None =
                        feed: DataFrame | None = None) -> DataFrame:
     """Hours from first shipment to first delivery per order, summarised per delivery week."""
     q = FeedQuery(spark, "shipping_durations", folder, state_dir)
-    events = distinct_events(feed if feed is not None else read_feed(spark, folder))
+    events = feed if feed is not None else read_feed(spark, folder)  # a minimum ignores copies
     per_order = events.groupBy("order_id").agg(
         F.min(F.when(F.col("status") == "Shipped", F.col("event_time"))).alias("shipped_at"),
         F.min(F.when(F.col("status") == "Delivered", F.col("event_time"))).alias("delivered_at"))
@@ -211,7 +216,7 @@ def shipping_durations(spark: SparkSession, folder: str, state_dir: str | None =
     latest = latest_per_key(spark, q.table, ["order_id"], ["shipped_at", "delivered_at"])
     done = latest.filter(F.col("shipped_at").isNotNull() & F.col("delivered_at").isNotNull()
                          & (F.col("delivered_at") >= F.col("shipped_at")))
-    hours = (micros("delivered_at") - micros("shipped_at")) / MICROS_PER_HOUR
+    hours = hours_between("shipped_at", "delivered_at")
     week = F.to_date(F.date_trunc("week", F.col("delivered_at")))
     return done.withColumn("_h", hours).groupBy(week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("orders"), F.avg("_h").alias("mean_hours"), F.max("_h").alias("max_hours"),

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from shoplens.plans import cohorts, customers, profitability, returns, revenue
+from shoplens.plans import basket, cohorts, customers, profitability, returns, revenue
 from shoplens.sources.tables import SCHEMAS, Shop
 
 CUSTOMERS = [
@@ -129,6 +129,62 @@ def test_cohorts(shop):
     assert to_date.filter("retained_customers = 0").count() == 4
 
 
+def test_cohort_percentages(shop):
+    exact = rows(cohorts.cohort_retention_exact_month(shop), "cohort_month", "months_since_first", "retention_pct")
+    assert exact == [("2023-12", 0, 100.0), ("2023-12", 1, 100.0), ("2023-12", 4, 100.0), ("2024-01", 0, 100.0), ("2024-04", 0, 100.0)]
+    to_date = rows(cohorts.cohort_retention_to_date(shop), "cohort_month", "months_since_first", "retention_pct")
+    assert to_date == [(m, n, 100.0 if n == 0 or m == "2023-12" else 0.0) for m in ("2023-12", "2024-01", "2024-04") for n in (0, 1, 4)]
+
+
+def test_customer_value_reports(shop):
+    assert rows(customers.customer_lifetime_value(shop), "customer_name", "total_orders", "avg_order_value") == [
+        ("Ash", 2, 50.0), ("Ash", 3, 133.33), ("Bo", 1, 100.0), ("Cy", 1, 11000.0)]
+    # the mean is 2900, so one customer is above it
+    assert rows(customers.customer_top_spenders(shop), "customer_name", "total_revenue") == [("Cy", 11000.0)]
+    assert rows(customers.customer_frequency_segments(shop), "customer_segment", "customer_count", "segment_revenue") == [
+        ("One-Time Buyer", 2, 11100.0), ("Repeat Customer", 2, 500.0)]
+    assert rows(customers.customer_profile_snapshot(shop), "customer_id", "recency_date", "customer_segment", "churn_risk") == [
+        (1, 0, "Repeat Customer", False), (2, 90, "One-Time Buyer", False), (3, 91, "Repeat Customer", True),
+        (4, 20, "One-Time Buyer", False)]
+    assert len(rows(customers.customer_rfm_segments(shop), "rfm_segment")) == 4
+
+
+MEASURES = ("returned_orders", "eligible_orders", "returned_orders_pct", "revenue_loss_pct")
+
+
+def test_return_rates_by_line(shop):
+    def lossy(df, key):
+        return rows(df.filter("returned_orders > 0"), key, *MEASURES)
+
+    assert lossy(returns.returns_by_product(shop), "product_id") == [(1, 1, 3, 33.33, 25.0), (2, 1, 2, 50.0, 66.67)]
+    assert lossy(returns.returns_by_category(shop), "category") == [("Serum", 2, 5, 40.0, 42.86)]
+    assert lossy(returns.returns_by_month(shop), "month") == [("2024-02", 1, 1, 100.0, 100.0), ("2024-04", 1, 2, 50.0, 1.79)]
+    assert lossy(returns.returns_by_year(shop), "year") == [("2024", 2, 8, 25.0, 2.59)]
+    top = returns.returns_top_loss_products(shop).filter("revenue_loss_rank = 1")
+    assert rows(top, "product_name", "returned_revenue", "revenue_loss_pct") == [("Glow Serum", 300.0, 42.86)]
+    assert returns.returns_by_product(shop).count() == 5
+    summary = rows(returns.summary_product_returns(shop).filter("returned_orders > 0"), "month", "product_id", "returned_revenue")
+    assert summary == [("2024-02", 1, 100.0), ("2024-04", 2, 200.0)]
+
+
+def test_return_reason_ignores_padding_of_any_kind(spark):
+    raw = spark.createDataFrame([("\tdamaged in transit \n",), ("Damaged in transit. It leaked.",)], "r string")
+    first, second = [r[0] for r in raw.select(returns.normalised_reason(raw["r"])).collect()]
+    assert first == second
+
+
+def test_pairs_bought_together(spark):
+    order = lambda o, status="Delivered": (o, 1, date(2024, 1, 1), status, D("1.00"), D("0.00"), datetime(2024, 5, 1))
+    line = lambda o, p: (o, p, 1, D("1.00"), D("1.00"))
+    orders = spark.createDataFrame([order(1), order(2), order(3), order(4), order(5, "Returned")], SCHEMAS["shop_orders"])
+    held = [(1, 7), (1, 8), (1, 8), (1, 9), (2, 7), (2, 8), (3, 7), (4, 8), (5, 7), (5, 9)]
+    items = spark.createDataFrame([line(*h) for h in held], SCHEMAS["order_items"])
+    got = basket.product_pair_affinity(Shop.from_frames(spark, shop_orders=orders, order_items=items), min_baskets=2).collect()
+    # 7 and 8 are each in three of four baskets, twice together; 9 is in one basket only
+    assert [(r.product_a, r.product_b, r.together, r.support) for r in got] == [(7, 8, 2, 0.5)]
+    assert got[0].confidence_ab == pytest.approx(2 / 3) and got[0].lift == pytest.approx(8 / 9)
+
+
 def test_new_vs_returning_uses_first_order_of_any_status(shop):
     got = rows(customers.revenue_new_vs_returning(shop), "order_month", "customer_type", "total_revenue")
     assert got == [("2023-12", "New", 200.0), ("2024-01", "New", 100.0), ("2024-01", "Returning", 200.0),

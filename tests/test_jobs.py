@@ -18,8 +18,10 @@ def test_return_job_writes_each_report(spark, data_dir, tmp_path):
     assert set(first) == set(jobs.RETURN_OUTPUTS)
     for name, count in first.items():
         assert spark.read.parquet(f"{out}/{name}").count() == count
-    ok, msg = compare(spark.read.parquet(f"{out}/returns_by_month"), returns.RETURNS_BY_MONTH_SQL, root)
-    assert ok, msg
+    shop = Shop.read(spark, root)
+    for name in first:
+        written, report = spark.read.parquet(f"{out}/{name}"), getattr(returns, name)(shop)
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, report.collect())), name
     second = {r.output: r.row_count for r in jobs.return_rate_analysis_job(spark, root, out).collect()}
     assert second == first
 
@@ -45,5 +47,9 @@ def test_enriched_lines_are_partitioned_by_month(spark, data_dir, tmp_path):
     df = jobs.write_enriched_order_lines(Shop.read(spark, root), path)
     ok, msg = compare(df, jobs.ENRICHED_ORDER_LINES_SQL, root)
     assert ok, msg
+    fewer = Shop.read(spark, root).orders.filter("order_date >= '2023-01-01'")
+    shop = Shop.from_frames(spark, shop_orders=fewer, order_items=Shop.read(spark, root).items, products=Shop.read(spark, root).products)
+    df = jobs.write_enriched_order_lines(shop, path)
+    assert df.agg({"month": "min"}).first()[0] >= "2023-01"
     months = sorted(p for p in os.listdir(path) if p.startswith("month="))
     assert len(months) == df.select("month").distinct().count()

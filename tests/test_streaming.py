@@ -62,3 +62,37 @@ def test_restart_from_checkpoint_counts_once(spark, data_dir, tmp_path):
     again = _run(spark, "status_daily_counts", str(feed_dir), root, state)
     ok, msg = compare(again, sf.STATUS_DAILY_COUNTS_SQL, root)
     assert ok, msg
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_feed_written_by_spark_as_a_folder(spark, data_dir, tmp_path, name):
+    root, folder = os.path.join(data_dir, "sf0.001"), str(tmp_path / "tables")
+    spark.read.parquet(f"{root}/order_status_log.parquet").repartition(3).write.parquet(f"{folder}/order_status_log.parquet")
+    ok, msg = compare(_run(spark, name, folder, root, str(tmp_path / "state")), getattr(sf, f"{name.upper()}_SQL"), root)
+    assert ok, msg
+
+
+def test_missing_feed_raises(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        sf.status_daily_counts(spark, str(tmp_path), state_dir=str(tmp_path / "state"))
+
+
+def test_headers_may_arrive_after_their_events(spark, data_dir, tmp_path):
+    root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
+    orders = Shop.read(spark, root).orders
+    sf.delivered_revenue_by_day(spark, root, orders.filter("order_id % 2 = 0"), state_dir=state)
+    ok, msg = compare(sf.delivered_revenue_by_day(spark, root, orders, state_dir=state), sf.DELIVERED_REVENUE_BY_DAY_SQL, root)
+    assert ok, msg
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # clocks go forward in Berlin between these times
+    sql = "SELECT TIMESTAMP_NTZ '2024-03-30 12:00:00' AS a, TIMESTAMP_NTZ '2024-03-31 12:30:00' AS b"
+    try:
+        for z in ("UTC", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            row = spark.sql(sql).select(sf.hours_between("a", "b"), sf.hours_between("b", "a")).first()
+            assert tuple(row) == (24.5, -24.5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
