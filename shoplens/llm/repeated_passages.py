@@ -255,7 +255,8 @@ def remove_repeated(docs: DataFrame, window: int = 50, most_pieces: int = PIECES
     crowded = groups.where(F.col("kinds") > most_pieces).select("anchor")
     compared = (content.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "mark")
                 .mapInArrow(_compare(window), "anchor long, mark long, bits long"))
-    windows = (content.join(crowded, "anchor", "left_semi").dropDuplicates(["anchor", "mark"])
+    # Dealt by piece, not by anchor: these are the anchors with too many pieces for one task.
+    windows = (content.join(crowded, "anchor", "left_semi").repartition("anchor", "mark").dropDuplicates(["anchor", "mark"])
                .mapInArrow(_single_windows(window), "anchor long, mark long, copies long, k long, own long"))
     again = windows.groupBy("own").agg(F.sum("copies").alias("n")).where("n > 1").select("own")
     split = windows.join(again, "own", "left_semi").groupBy("anchor", "mark").agg(F.expr("bit_or(shiftleft(1L, int(k)))").alias("bits"))
