@@ -201,18 +201,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
                         F.coalesce("text", F.lit("")).alias("body"))
     known = items.where("item_id is not null").select(
         F.col("item_id").cast("long"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")]).distinct()
-    found, after = [], None
+    found, last = [], None
     while True:
-        rest = known if after is None else known.where(F.struct(*known.columns) > F.struct(*map(F.lit, after)))
+        rest = known if last is None else known.where(F.struct(*known.columns) > last)
         some = rest.orderBy(*known.columns).limit(INDEX_ITEMS).collect()
-        if after is not None and not some:
+        if last is not None and not some:
             break
         index = build_index(*[[r[k] for r in some] for k in range(3)])
         found.append(texts.mapInArrow(_searcher(index, threshold, overlap), HITS) if index.ids
                      else texts.limit(0).mapInArrow(lambda batches: iter(()), HITS))
         if len(some) < INDEX_ITEMS:
             break
-        after = some[-1]
+        last = F.struct(*[F.lit(some[-1][f.name]).cast(f.dataType).alias(f.name) for f in known.schema])
     return reduce(DataFrame.unionByName, found)
 
 
