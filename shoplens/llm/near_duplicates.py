@@ -8,8 +8,9 @@ similarity misses every chunk with a chance below 1 in 10,000. Every link is the
 confirmed on the full sets of shingles.
 
 Documents with the same set are one node. Within a bucket, documents are first compared
-with one hub; only those that this leaves in different components are compared with each
-other, so large groups of copies do not give all pairs, and yet no pair is left out.
+with one hub after another; only those that this leaves in different components are
+compared with each other, so large groups of copies do not give all pairs, and yet no pair
+is left out.
 """
 
 from __future__ import annotations
@@ -66,10 +67,6 @@ def _keys(signatures: np.ndarray) -> np.ndarray:
     return mix(left_out + _FACTOR.reshape(1, CHUNKS, SYMBOLS)).reshape(len(signatures), -1)
 
 
-def _lists(values: np.ndarray, sizes: list[int]) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values.view(np.int64)))
-
-
 def _sign(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "body"):
@@ -99,15 +96,17 @@ def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "body"):
             sets = _shingles(batch.column("body"), size)
+            short = [np.unique(x.astype(np.uint32)).view(np.int32) for x in sets]  # half the bytes to shuffle
+            at = pa.array(np.cumsum([0, *map(len, short)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), _lists(np.concatenate(sets), [*map(len, sets)])], ["id", "shingles"])
+                [batch.column("id"), pa.ListArray.from_arrays(at, pa.array(np.concatenate(short)))], ["id", "shingles"])
     return run
 
 
 def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = saved(rows.join(wanted, "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>"))
+    sets = saved(rows.join(wanted, "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<int>"))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
