@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import basket, cohorts, customers, profitability, returns, revenue
 from shoplens.sources.tables import SCHEMAS, Shop
@@ -167,6 +168,18 @@ def test_return_rates_by_line(shop):
     assert summary == [("2024-02", 1, 100.0), ("2024-04", 2, 200.0)]
 
 
+def test_return_rate_by_ingredient(spark, shop):
+    back = (1, 109, 1, date(2024, 2, 20), 1, "Other", D("90.00"))
+    returned = spark.createDataFrame([back, back, (2, 110, 2, date(2024, 4, 20), 2, None, D("200.00"))], [
+        "return_id", "order_id", "product_id", "return_date", "quantity", "return_reason", "refund_amount"])
+    returned = returned.select(*[returned[f.name].cast(f.dataType) for f in SCHEMAS["product_returns"]])
+    products = shop.products.withColumn("key_ingredient", F.when(F.col("product_id") == 1, "Zinc"))
+    tables = Shop.from_frames(spark, products=products, shop_orders=shop.orders, order_items=shop.items, product_returns=returned)
+    got = {r.key_ingredient: tuple(r)[1:] for r in returns.ingredient_return_rate(tables).collect()}
+    # product 1 alone has an ingredient; a repeated return counts once
+    assert got == {"Zinc": (1, 3, 33.33, 100.0, 400.0, 25.0, 1, 90.0), None: (1, 6, 16.67, 200.0, 11400.0, 1.75, 2, 200.0)}
+
+
 def test_return_reason_ignores_padding_of_any_kind(spark):
     raw = spark.createDataFrame([("\tdamaged in transit \n",), ("Damaged in transit. It leaked.",)], "r string")
     first, second = [r[0] for r in raw.select(returns.normalised_reason(raw["r"])).collect()]
