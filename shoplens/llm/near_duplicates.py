@@ -7,10 +7,11 @@ and documents meet wherever all other values of a chunk agree. A pair at the lea
 similarity misses every chunk with a chance below 1 in 10,000. Every link is then
 confirmed on the full sets of shingles.
 
-Documents with the same set are one node. Within a bucket, documents are first compared
-with one hub after another; only those that this leaves in different components are
-compared with each other, so large groups of copies do not give all pairs, and yet no pair
-is left out.
+Documents with the same set are one node. Within a bucket, all are compared with one hub,
+the member that meets most others. Two members that this leaves apart are compared by the
+shingles in which each differs from the hub, which are few and give the exact similarity
+of the two sets. Whole texts thus travel once for each hub and not for each pair, large
+groups of copies do not give a row for each pair, and yet no similar pair is left out.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ from shoplens.llm.components import components
 from shoplens.llm.words import in_pieces, mix, run_hashes, word_hashes
 
 CHUNKS, SYMBOLS, SYMBOL_BITS = 9, 6, 16
-#: Buckets compare their members with one hub in each round, at least LEAST_ROUNDS times and
-#: until the pairs that are left are fewer than PAIRS_LEFT times the documents.
-LEAST_ROUNDS, MOST_ROUNDS, PAIRS_LEFT = 2, 8, 0.5
+#: Documents that are compared with the same one in one go; more are dealt over several tasks.
+SHARE = 200
+#: Documents, and differences from the hub, that one task holds of a group at a time.
+BLOCK, BLOCK_SHINGLES = 1000, 1 << 20
 
 _random = np.random.default_rng(7)
 _FACTOR = _random.integers(0, 2**63, CHUNKS * SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,25 +94,83 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids.take(of), sizes.take(of), pa.array(keys.ravel().view(np.int64))], ["id", "size", "key"])
 
 
-def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compare(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How the texts that follow a hub differ from it; only one hub's set is held at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub_set, before = None, None
         for batch in in_pieces(batches, "body"):
-            sets = _shingles(batch.column("body"), size)
-            short = [np.unique(x.astype(np.uint32)).view(np.int32) for x in sets]  # half the bytes to shuffle
-            at = pa.array(np.cumsum([0, *map(len, short)]), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(at, pa.array(np.concatenate(short)))], ["id", "shingles"])
+            out = []
+            for hub, member, one in zip(batch.column("hub").to_pylist(), batch.column("id").to_pylist(),
+                                        _shingles(batch.column("body"), size), strict=True):
+                if hub == member:
+                    hub_set = one
+                elif (hub, member) != before:  # rows may repeat
+                    out.append((hub, member, len(hub_set), len(one), np.setxor1d(one, hub_set, assume_unique=True)))
+                before = hub, member
+            if out:
+                *numbers, found = zip(*out, strict=True)
+                at = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [*[pa.array(x, pa.int64()) for x in numbers], pa.ListArray.from_arrays(at, pa.array(np.concatenate(found).view(np.int64)))],
+                    ["hub", "id", "hub_size", "size", "differences"])
     return run
 
 
-def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = saved(rows.join(wanted, "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<int>"))
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+def _compared(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """Each pair (hub, id) with the sizes of both sets and the shingles that only one of them has."""
+    shares = pairs.groupBy("hub").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
+    members = pairs.join(shares, "hub").select("hub", F.pmod(F.xxhash64("id"), "shares").cast("int").alias("share"), "id")
+    hubs = shares.select("hub", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("hub").alias("id"))
+    texts = (rows.join(members.union(hubs), "id").repartition("hub", "share")
+             .sortWithinPartitions("hub", "share", F.col("id") != F.col("hub"), "id"))
+    return written(texts.select("hub", "id", "body").mapInArrow(
+        _compare(size), "hub long, id long, hub_size long, size long, differences array<long>"), "compared")
+
+
+def _link_blocks(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links between the components of one or two blocks of a hub's group, no more than join them.
+
+    Two sets share as many shingles as each shares with the hub, less the hub's size, plus
+    the differences from the hub that they have in common.
+    """
+    def run(group: pa.Table) -> pa.Table:
+        ids, part, size, hub_size = (group.column(c).to_numpy() for c in ("id", "part", "size", "hub_size"))
+        found = group.column("differences").combine_chunks()
+        at = np.cumsum([0, *found.value_lengths().to_numpy()])
+        _, shingle = np.unique(found.flatten().to_numpy(), return_inverse=True)
+        owner = np.repeat(np.arange(len(ids)), np.diff(at))[np.argsort(shingle, kind="stable")]
+        count = np.bincount(shingle, minlength=1)
+        begin = np.cumsum(count) - count
+        with_hub = (size + hub_size - np.diff(at)) // 2
+        part, links = part.copy(), []
+        component = np.unique(part, return_inverse=True)[1]
+        # Each pair of different components has a member outside the largest one.
+        for k in np.flatnonzero(component != np.bincount(component).argmax()):
+            mine = shingle[at[k]:at[k + 1]]
+            many = count[mine]
+            places = np.arange(many.sum()) + np.repeat(begin[mine] - np.cumsum(many) + many, many)
+            common = with_hub + with_hub[k] - hub_size + np.bincount(owner[places], minlength=len(ids))
+            similar = ((100 + percent) * common >= percent * (size + size[k])) & (part != part[k])
+            for other in np.flatnonzero(similar):
+                if part[other] != part[k]:
+                    links.append((ids[k], ids[other]))
+                    part[part == part[other]] = part[k]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def _links_left(compared: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of the same hub's group that are still in different components."""
+    members = compared.join(grouped, "id", "left").withColumn("part", F.coalesce("component", "id"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.size("differences")) / BLOCK_SHINGLES)).cast("int")
+    mixed = (members.groupBy("hub").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.greatest(blocks, F.lit(1)).alias("blocks"))
+             .where("low < high").select("hub", "blocks"))
+    dealt = (members.join(mixed, "hub").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    cells = dealt.select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                         "id", "part", "size", "hub_size", "differences")
+    return cells.groupBy("hub", "low", "high").applyInArrow(_link_blocks(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -133,39 +193,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = written(filled.groupBy(*node).agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "nodes")
     buckets = nodes.select("id", F.col("n").cast("int").alias("size"), "signature").mapInArrow(_index, "id long, size int, key long")
     # Most keys belong to one document; only the others are shuffled again.
-    shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
-    buckets = written(buckets.join(shared, "key", "left_semi"), "buckets")
-    similar_size = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-
-    links, tested, grouped = None, None, nodes.select("id", F.col("id").alias("component"))
-    documents = nodes.count()
-    for k in range(MOST_ROUNDS + 1):
-        members = buckets.join(grouped, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("part"))
-        # Buckets that hold more than one component, with a hub that differs from round to round.
-        chosen = F.min(F.struct(F.xxhash64("part", F.lit(k)), "part", "id", "size")).alias("hub")
-        mixed = members.groupBy("key").agg(chosen, F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high")
-        mixed = saved(mixed.select("key", "hub", "n"))
-        last = k == MOST_ROUNDS
-        if k >= LEAST_ROUNDS and not last:
-            last = (mixed.agg(F.sum(F.col("n") * F.col("n") / 2)).first()[0] or 0) <= PAIRS_LEFT * documents
-        rest = members.join(mixed, "key")
-        if not last:
-            pairs = (rest.where(F.col("part") != F.col("hub.part"))
-                     .select(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.size").alias("size_a"),
-                             F.col("size").alias("size_b")))
-        else:
-            other = rest.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"), F.col("size").alias("size_b"))
-            pairs = (rest.select("key", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("size").alias("size_a"))
-                     .join(other, "key").where("part_a < part_b"))
-        pairs = pairs.where(similar_size).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        if not pairs.isEmpty():
-            tested = pairs if tested is None else tested.union(pairs)
-            found = _confirmed(pairs, named, shingle_words, percent)
-            links = saved(found if links is None else links.union(found))
-            grouped = saved(components(links))
-        if last:
-            break
+    shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = written(buckets.join(shared, "key"), "buckets")
+    meets = buckets.groupBy("id").agg(F.sum("members").alias("meets"))
+    hubs = (buckets.join(meets, "id").groupBy("key")
+            .agg(F.max(F.struct("meets", "id")).alias("hub")).select("key", F.col("hub.id").alias("hub")))
+    pairs = saved(buckets.join(hubs, "key").where("id <> hub").select("hub", "id").distinct())
+
+    compared = _compared(pairs, named, shingle_words)
+    common = (F.col("size") + F.col("hub_size") - F.size("differences")) / 2
+    links = saved(compared.where((100 + percent) * common >= percent * (F.col("size") + F.col("hub_size")))
+                  .select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    more = _links_left(compared, components(links), percent)
+    grouped = components(links.union(more))
 
     named_nodes = (nodes.select(*node, "id").join(grouped, "id", "left")
                    .select(*node, F.coalesce("component", "id").alias("component")))
