@@ -168,7 +168,10 @@ def test_repeated_windows_against_brute_force(table, most):
 
 
 @pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_against_brute_force(table, size):
+def test_near_duplicates_against_brute_force(table, size, monkeypatch):
+    # Small shares and blocks, so that each group is dealt over several tasks.
+    monkeypatch.setattr(near_duplicates, "SHARE", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     pick, rows = random.Random(3), [r for r in ODD if r[0] not in (None, 5)]
     for group in range(4):
         words = prose(group + 500, 60 + 30 * group).split()
