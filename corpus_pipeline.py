@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from shoplens.llm import decontamination, language, mixture, near_duplicates, queries
 from shoplens.llm.common import written
 
-#: Texts whose best language scores less are not in any of the known ones.
-LEAST_LANGUAGE_SCORE = 0.2
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, or unlike all languages learned from the lang column.
@@ -25,9 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.learn_languages(docs, F.lit(True))
     if model is None:
         return docs
-    known = language.predict_languages(docs, model).where(
-        (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return known.select("row.*")
+    return language.predict_languages(docs, model).where("familiar").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

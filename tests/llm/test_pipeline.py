@@ -23,3 +23,14 @@ def test_stages(spark, tmp_path):
     assert counts == [{*range(30), 100, 101}, {*range(30), 101}, {*range(30)}]
     written = corpus_pipeline.run(spark, folder)
     assert {i for r in written.collect() for i in r.doc_ids} <= set(range(30)) and written.count() > 0
+
+
+def test_texts_in_unlearned_languages_go(spark):
+    # made-up vocabularies stand for languages; "z" is in no lang column
+    words = {"x": ["bane", "tilo", "rumi", "bato", "nela"], "y": ["scht", "kron", "pfer", "tzak", "wulg"], "z": ["qyvv", "xohj", "zuuk", "jixq", "vyzh"]}
+    pick = random.Random(4)
+    text = lambda lang, n: " ".join(pick.choice(words[lang]) for _ in range(n))
+    rows = [(k, text("xy"[k % 2], 3 + k), "xy"[k % 2]) for k in range(80)]
+    rows += [(100 + k, text("z", 3 + 20 * k), None) for k in range(20)] + [(200, text("x", 4), None), (201, text("y", 5000), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {*range(80), 200, 201}
