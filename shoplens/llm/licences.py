@@ -1,9 +1,10 @@
 """Licence notices in texts, by a trained paragraph classifier.
 
-Every paragraph (line) is scored by a logistic regression over hashed runs of one and two
-words, with a class for each licence family and one for other text. The least probability
-for a find is set on other text that the model has not seen. A find is confirmed by
-comparing the paragraph with the notices of its family.
+Every paragraph (line) is scored by a logistic regression over hashed words and word pairs,
+with a class for each licence family and one for other text. So that a notice counts as much
+inside a long line as in one of its own, stretches of several lengths are scored too. The
+least probability for a find is set on other text that the model has not seen. A find is
+confirmed by comparing the stretch with the notices of its family.
 """
 
 from __future__ import annotations
@@ -71,6 +72,8 @@ STEPS, RATE, PENALTY = 150, 4.0, 1e-4
 FALSE_FINDS, LEAST_PROBABILITY = 0.001, 0.5
 #: Least share of word pairs that a paragraph and a notice have in common, of the shorter one.
 CONFIRMED = 0.6
+#: Words of the stretches, each half over the one before. The longest hold every notice.
+STRETCHES = (4, 8, 16, 32, 64)
 
 FOUND = "doc_id long, paragraph long, family string, probability double, similarity double, text string"
 
@@ -94,6 +97,25 @@ def _features(texts: pa.Array, lines: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return place.astype(np.int64), np.concatenate([line, line[1:][within]])
 
 
+def stretches(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of each stretch, from the line of each word.
+
+    Lines of up to the longest stretch are also stretches as a whole.
+    """
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    sizes = np.diff(first, append=len(line))
+    whole = sizes <= STRETCHES[-1]
+    begins, ends = [first[whole]], [(first + sizes)[whole]]
+    for length in STRETCHES:
+        longer = sizes > length
+        count = -(-(sizes[longer] - length) // (length // 2)) + 1
+        k = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        last = np.repeat((first + sizes)[longer] - length, count)
+        begins.append(np.minimum(np.repeat(first[longer], count) + k * (length // 2), last))
+        ends.append(begins[-1] + length)
+    return np.concatenate(begins), np.concatenate(ends)
+
+
 def _summed(weights: np.ndarray, place: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
     scale = 1 / np.sqrt(np.maximum(np.bincount(line, minlength=n), 1))
     return np.stack([np.bincount(line, w[place], n) * scale for w in weights], 1)
@@ -117,10 +139,19 @@ def _plain(text: str) -> str:
 NOTICE_PAIRS = {family: [_pairs(n) for n in notices] for family, notices in NOTICES.items()}
 
 
+def _closest(text: str, family: str, whole: bool = True) -> tuple[float, set[int]]:
+    """The similarity to the closest notice of the family, and the word pairs in common.
+
+    The share is of the shorter one; a part of a line has to hold its share of the notice.
+    """
+    own = _pairs(text)
+    return max(((len(own & n) / max(1, min(len(own), len(n)) if whole else len(n)), own & n) for n in NOTICE_PAIRS[family]),
+               key=lambda found: found[0])
+
+
 def similarity(text: str, family: str) -> float:
     """The largest share of word pairs in common with a notice of the family, of the shorter one."""
-    own = _pairs(text)
-    return max(len(own & n) / max(1, min(len(own), len(n))) for n in NOTICE_PAIRS[family])
+    return _closest(text, family)[0]
 
 
 @dataclass
@@ -134,6 +165,16 @@ class LicenceModel:
     def probabilities(self, texts: pa.Array, lines: np.ndarray) -> np.ndarray:
         return _shares(_summed(self.weights, *_features(texts, lines), len(lines)) + self.shifts)
 
+    def of_stretches(self, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The same for stretches of the hashed words of all texts."""
+        single, pairs = ((h & np.uint64(PLACES - 1)).astype(np.int64) for h in (words, run_hashes(words, 2)))
+        scores = np.empty((len(begins), len(self.weights)), np.float32)
+        scale = 1 / np.sqrt(2 * (ends - begins) - 1)
+        for k, w in enumerate(self.weights):
+            by_word, by_pair = (np.r_[0, np.cumsum(w[h], dtype=float)] for h in (single, pairs))
+            scores[:, k] = (by_word[ends] - by_word[begins] + by_pair[ends - 1] - by_pair[begins]) * scale + self.shifts[k]
+        return _shares(scores)
+
 
 def _altered(notice: str, random: np.random.Generator) -> str:
     """A notice as it may be quoted: with words left out or changed, and a name or year added."""
@@ -187,28 +228,63 @@ def learn_licences(docs: DataFrame, most: int = OTHER_DOCUMENTS) -> LicenceModel
     return fit([r["line"] for r in rows])
 
 
+def _distinct(found: list[tuple]) -> dict[str, tuple]:
+    """The best find of each family in one line, from (similarity, probability, family, begin, end, common pairs).
+
+    Families share wording, so of finds in one place that rest on mostly the same pairs only the best counts.
+    """
+    best: dict[str, tuple] = {}
+    near: dict[int, list[tuple]] = {}
+    for find in sorted(found, key=lambda f: (-f[0], f[4] - f[3], -f[1], f[3])):
+        _, _, family, begin, end, common = find
+        blocks = range(begin // STRETCHES[-1], (end - 1) // STRETCHES[-1] + 1)
+        others = [f for b in blocks for f in near.get(b, ()) if f[3] < end and begin < f[4]]
+        if any(2 * len(common & f[5]) > min(len(common), len(f[5])) for f in others):
+            continue
+        best.setdefault(family, find)
+        for b in blocks:
+            near.setdefault(b, []).append(find)
+    return best
+
+
 def find_licences(docs: DataFrame, model: LicenceModel, confirmed: float = CONFIRMED) -> DataFrame:
     """Find the licence notices of every whole text.
 
-    Returns one row per paragraph found: doc_id, paragraph (its number in the text, from 0),
-    family, probability, similarity (to the closest notice of the family) and text.
+    Returns one row per paragraph and family found in it: doc_id, paragraph (its number in the
+    text, from 0), family, probability, similarity (to the closest notice of the family) and
+    the paragraph's text.
 
     Null and empty texts have no notices, a null doc_id is kept, repeated rows give repeated
     results, and other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, "body"):
+        for batch in in_pieces(batches, "body", 1 << 20):
             texts = batch.column("body")
             lines, first = paragraphs(texts)
-            if not len(lines):
+            words, _ = word_hashes(texts, lower=True)
+            if not len(words):
                 continue
-            shares = model.probabilities(texts, lines)[:, :-1]
-            chars, ids, rows = text_bytes(texts)[0], batch.column("id").to_pylist(), []
+            chars, at = text_bytes(texts)
+            starts = word_starts(chars, at)[0]
+            line = np.searchsorted(lines, starts, "right") - 1
+            line_ends = np.append(lines[1:], len(chars))
+            begins, ends = stretches(line)
+            shares = model.of_stretches(words, begins, ends)[:, :-1]
+            found: dict[int, list[tuple]] = {}
             for k in np.flatnonzero(shares.max(1) >= model.threshold):
-                text = chars[lines[k]:lines[k + 1] if k + 1 < len(lines) else None].tobytes().decode().rstrip("\n")
-                family, doc = FAMILIES[shares[k].argmax()], int(np.searchsorted(first, k, "right")) - 1
-                if (alike := similarity(text, family)) >= confirmed:
-                    rows.append((ids[doc], int(k - first[doc]), family, float(shares[k].max()), alike, text))
+                a, b, own = int(begins[k]), int(ends[k]), int(line[begins[k]])
+                after = b == len(starts) or line[b] != own
+                whole = after and (a == 0 or line[a - 1] != own)
+                text = chars[starts[a]:line_ends[own] if after else starts[b]].tobytes().decode()
+                family = FAMILIES[shares[k].argmax()]
+                alike, common = _closest(text, family, whole)
+                if alike >= confirmed:
+                    found.setdefault(own, []).append((alike, float(shares[k].max()), family, a, b, common))
+            ids, rows = batch.column("id").to_pylist(), []
+            for k in sorted(found):
+                text, doc = chars[lines[k]:line_ends[k]].tobytes().decode().rstrip("\n"), int(np.searchsorted(first, k, "right")) - 1
+                rows += [(ids[doc], int(k - first[doc]), family, probability, alike, text)
+                         for alike, probability, family, *_ in _distinct(found[k]).values()]
             if rows:
                 types = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],

@@ -151,6 +151,14 @@ def test_licence_notices(table):
     assert licences.licence_report(table([])).count() == 0
 
 
+def test_licence_notices_inside_long_lines(table):
+    mit, cc = "Released under the MIT License.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
+    docs = table([(k, prose(k, 40)) for k in range(60)] + [(100 + k, f"{prose(k, 61 * k)} {mit} {prose(k + 50, 500 - 61 * k)}") for k in range(9)]
+                 + [(200, f"{prose(1, 300)} {mit} {prose(2, 90)} {cc} {prose(3, 70)}\nAll rights reserved."), (201, prose(5, 5000))])
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.licence_report(docs).collect())
+    assert found == [(100 + k, 0, "mit") for k in range(9)] + [(200, 0, "cc-by-nc"), (200, 0, "mit"), (200, 1, "all-rights-reserved")]
+
+
 @pytest.mark.parametrize("most", [1, 2000])
 def test_repeated_windows_against_brute_force(table, most):
     passage = prose(77, 60)
