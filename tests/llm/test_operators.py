@@ -238,3 +238,14 @@ def test_personal_data(table):
         ("iban", "GB82 WEST 1234 5698 7654 32")]
     assert not any(found[k].findings for k in range(1, 11))
     assert personal_data.personal_data_report(table([])).count() == 0
+
+
+def test_account_numbers_before_other_words(table):
+    # account numbers of the kind that banks print as examples, not of real accounts
+    numbers = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    ends = ["", " Please pay", " 2024", " A", " BIC COBADEFF", ", 2024", " please", " DE89 3704 0044 0532 0130 00"]
+    texts = [f"To {n}{e}" for n in numbers for e in ends]
+    found = {r.doc_id: [f.value for f in r.findings if f.kind == "iban"] for r in personal_data.find_personal_data(table(list(enumerate(texts)))).collect()}
+    assert found == {k: [numbers[k // len(ends)]] + [ends[-1].strip()] * (k % len(ends) == len(ends) - 1) for k in range(len(texts))}
+    wrong = table([(1, "DE89370400440532013001 Please"), (2, "DE89370400440532013000X"), (3, "XDE89370400440532013000 A")])
+    assert not any(r.findings for r in personal_data.find_personal_data(wrong).collect())
