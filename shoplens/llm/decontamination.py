@@ -8,6 +8,8 @@ only if the words of the question and of the answer are really in the passage.
 
 Weights are divided by the score an item gets with its own text, so a passage that holds
 the whole item scores 1 for any item, and one threshold fits all.
+
+Words of short items meet by chance, so these count only as one exact run of words.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ INDEX_ITEMS = 20_000
 BLOCK = 32
 #: Least share of an item's own score, and of the words of question and answer.
 THRESHOLD, OVERLAP = 0.5, 0.6
-#: Items with fewer words are too short to tell from chance and are never reported.
+#: Items with fewer words must stand in the text exactly, the answer right after the question.
 LEAST_WORDS = 8
 END = 1 << 62
 
@@ -59,14 +61,22 @@ class Index:
     postings: list[Postings]
     passage_words: int
     marks: np.ndarray
+    #: By number of words: the hash of each short item, in order, and its id.
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Index:
-    """Index items by the three-word runs of question and answer together."""
+    """Index items by the three-word runs of question and answer together, and short ones whole."""
     words = [word_hashes(pa.array(part, pa.string()), lower=True) for part in (questions, answers)]
     parts = [[h[a:b] for a, b in zip(at[:-1], at[1:], strict=True)] for h, at in words]
     whole = [np.concatenate(p) for p in zip(*parts, strict=True)]
     fit = [k for k, w in enumerate(whole) if len(w) >= LEAST_WORDS]
+    short = {}
+    for size in range(2, LEAST_WORDS):
+        if some := [k for k, w in enumerate(whole) if len(w) == size and all(len(p[k]) for p in parts)]:
+            hashes = np.concatenate([run_hashes(whole[k], size) for k in some])
+            order = np.argsort(hashes, kind="stable")
+            short[size] = hashes[order], np.array([ids[k] for k in some])[order]
     runs = [np.unique(run_hashes(whole[k], TERM_WORDS), return_counts=True) for k in fit]
     lengths = np.array([len(whole[k]) for k in fit])
     terms, holding = np.unique(np.concatenate([r[0] for r in runs] or [np.zeros(0, np.uint64)]), return_counts=True)
@@ -83,7 +93,7 @@ def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Ind
     marks = np.zeros(1 << 20, bool)
     marks[terms & np.uint64(len(marks) - 1)] = True
     return Index([ids[k] for k in fit], [np.unique(parts[0][k]) for k in fit], [np.unique(parts[1][k]) for k in fit],
-                 terms, np.array([p.most for p in postings]), postings, int(max(lengths, default=1)), marks)
+                 terms, np.array([p.most for p in postings]), postings, int(max(lengths, default=1)), marks, short)
 
 
 def search(lists: list[Postings], threshold: float) -> list[tuple[int, float]]:
@@ -170,13 +180,26 @@ def _hits(words: np.ndarray, index: Index, threshold: float, overlap: float) ->
     return best
 
 
+def _exact_hits(words: np.ndarray, index: Index) -> dict[int, int]:
+    """The first place of each short item, by id, in one document's words."""
+    first: dict[int, int] = {}
+    for size, (hashes, ids) in index.short.items():
+        runs = run_hashes(words, size)
+        begin, end = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, "right")
+        for place in np.flatnonzero(end > begin):
+            for item in ids[begin[place]:end[place]].tolist():
+                first.setdefault(item, int(place))
+    return first
+
+
 def _searcher(index: Index, threshold: float, overlap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "body"):
             words, at = word_hashes(batch.column("body"), lower=True)
             ids, prints, rows = batch.column("id").to_pylist(), batch.column("print").to_pylist(), []
             for k, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-                if b - a >= TERM_WORDS:
+                rows += [(ids[k], prints[k], i, 1.0, 1.0, 1.0, place) for i, place in _exact_hits(words[a:b], index).items()]
+                if b - a >= TERM_WORDS and index.ids:
                     rows += [(ids[k], prints[k], index.ids[i], *hit) for i, hit in _hits(words[a:b], index, threshold, overlap).items()]
             if rows:
                 types = [pa.int64()] * 3 + [pa.float64()] * 3 + [pa.int64()]
@@ -193,8 +216,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
     (shares of their distinct words in the passage; 1 for a missing part) and first_word of
     the best passage. Words are lower-cased (A-Z).
 
-    Null and empty texts hold nothing. Items without an id, or with fewer than LEAST_WORDS
-    words, are not looked for. Items with the same text are all reported; repeated rows give
+    Null and empty texts hold nothing. Items with fewer than LEAST_WORDS words are found where
+    the answer directly follows the question, word for word; without one of the two they are
+    not looked for, and neither are items without an id. Items with the same text are all reported; repeated rows give
     repeated results. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("print"),
@@ -208,7 +232,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
         if last is not None and not some:
             break
         index = build_index(*[[r[k] for r in some] for k in range(3)])
-        found.append(texts.mapInArrow(_searcher(index, threshold, overlap), HITS) if index.ids
+        found.append(texts.mapInArrow(_searcher(index, threshold, overlap), HITS) if index.ids or index.short
                      else texts.limit(0).mapInArrow(lambda batches: iter(()), HITS))
         if len(some) < INDEX_ITEMS:
             break

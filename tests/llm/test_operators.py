@@ -141,6 +141,17 @@ def test_leaked_items_are_found_and_clean_texts_left(spark, table, monkeypatch):
     assert decontamination.find_leaks(table([]), parts).count() == 0
 
 
+def test_short_items_leak_only_word_for_word(spark, table):
+    # made-up questions; the last two have no answer or no id
+    items = spark.createDataFrame([(1, "Capital of Peru?", "Lima"), (2, "Is ice cold?", "Yes, it is."), (3, "Lima", None), (None, "So?", "No")],
+                                  "item_id long, question string, answer string")
+    docs = table(ODD + [(100, f"{prose(1, 50)} capital of Peru?\nLima {prose(2, 9)}"), (101, "Lima is the capital of Peru? Yes"), (102, "So? No"),
+                        (103, "Is ice cold? Yes, it is."), (104, "Capital of Peru? Lima Is ice cold? Yes, it is. Capital of Peru? Lima")])
+    for some, want in ((items, [(100, 1, 50), (103, 2, 0), (104, 1, 0), (104, 2, 4)]), (items.where("item_id = 3"), [])):
+        assert sorted((r.doc_id, r.item_id, r.first_word) for r in decontamination.find_leaks(docs, some).collect()) == want
+    assert decontamination.without_leaks(docs, items).count() == len(ODD) + 2
+
+
 def test_licence_notices(table):
     # notices worded unlike the templates, and texts that only mention licences
     docs = table(ODD + [(100, prose(1, 40) + "\nThis file is licensed under the Apache License Version 2.0\n" + prose(2, 30)),
