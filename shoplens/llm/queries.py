@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm import (content_sort, decontamination, language, licences, line_quality, mixture, near_duplicates,
-                          personal_data, repeated_passages, training_order)
+                          personal_data, repeated_passages, toxicity, training_order)
 from shoplens.llm.common import new_folder
 
 #: Weights of the sources in order, repeating.
@@ -75,3 +75,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     return personal_data.personal_data_report(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labels."""
+    return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
