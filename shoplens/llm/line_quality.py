@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.common import fold_of, per_text
 from shoplens.llm.words import in_pieces, text_bytes, word_hashes, word_starts
 
-#: Documents to learn from, at most.
-LEARNED = 2000
+#: Documents to learn from, and consecutive lines of each, at most.
+LEARNED, LEARNED_LINES = 2000, 500
 STEPS, RATE, PENALTY = 250, 0.2, 1e-3
 NEWLINE = 10
 
@@ -152,7 +153,9 @@ def fit(features: np.ndarray, sizes: np.ndarray, first: np.ndarray, labels: np.n
 def learn_quality(labelled: DataFrame, most: int = LEARNED) -> QualityModel | None:
     """Fit a model to at most ``most`` documents (doc_id, text, quality), chosen by hashed id.
 
-    Rows without doc_id or with another quality than 0 and 1 are not used. None if the rest
+    Of a text with more than LEARNED_LINES lines, that many in a row are learned from, beginning
+    at a hashed place. Rows equal in doc_id count as one document, so the driver never gets more
+    than a known number of lines. Rows without doc_id or with another quality than 0 and 1 are not used. None if the rest
     doesn't hold both labels.
     """
     usable = labelled.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
@@ -163,12 +166,15 @@ def learn_quality(labelled: DataFrame, most: int = LEARNED) -> QualityModel | No
         for batch in in_pieces(batches, "body"):
             features, sizes, first = line_features(batch.column("body"))
             table = np.c_[features, sizes].astype(np.float32)
+            spare = np.maximum(np.diff(first) - LEARNED_LINES, 0)
+            begin = first[:-1] + [crc32(str(i).encode()) % (n + 1) for i, n in zip(batch.column("doc_id").to_pylist(), spare.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("quality").cast(pa.int32()),
-                 pa.array([table[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())],
+                 pa.array([table[a:b].tobytes() for a, b in zip(begin, begin + np.diff(first) - spare, strict=True)], pa.binary())],
                 ["doc_id", "quality", "lines"])
 
-    rows = sample.mapInArrow(run, "doc_id long, quality int, lines binary").orderBy("doc_id", "quality", "lines").collect()
+    lines = sample.mapInArrow(run, "doc_id long, quality int, lines binary")
+    rows = lines.groupBy("doc_id").agg(F.min(F.struct("quality", "lines")).alias("one")).select("doc_id", "one.*").orderBy("doc_id").collect()
     labels = np.array([r["quality"] for r in rows], np.int64)
     if len(set(labels.tolist())) < 2:
         return None

@@ -140,16 +140,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     holds of the document. A block is taken at most ``most`` times, rounded up.
 
     A null or empty text has size 0, no parts and is never taken; null is a source of its
-    own; rows equal in doc_id, text and source are one document and get the same result. An
+    own. Rows equal in doc_id, text and source each count in sizes and targets; they share their
+    blocks, so the mix takes the same of each. An
     empty table gives an empty result. More than MAX_SOURCES sources raise an error.
     """
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("doc_id", "text", "source").alias("print"))
     texts = rows.select("doc_id", "print", F.col("row.source").cast("string").alias("source"), F.coalesce("row.text", F.lit("")).alias("body"))
-    lines = written(texts.mapInArrow(_sizes, "doc_id long, print long, source string, size long"), "sizes").distinct()
+    lines = written(texts.mapInArrow(_sizes, "doc_id long, print long, source string, size long"), "sizes")
+    lines = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
 
-    totals = lines.groupBy("source").agg(F.sum("size").alias("words")).limit(MAX_SOURCES + 1).collect()
+    totals = lines.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("words")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; give documents a coarser source")
     words = {r["source"]: r["words"] for r in totals}

@@ -41,6 +41,8 @@ FORM_SCORE = {"email": 0.8, "ip": 0.6, "card": 0.5, "phone": 0.6, "iban": 0.5, "
 CHECKED = ("card", "iban")
 #: Characters before a span that are searched for context words.
 CONTEXT_CHARS = 40
+#: Matches that are placed in one go.
+STRETCH = 128
 #: Kinds reported whatever their score; the others need MIN_SCORE.
 ALWAYS = ("email", "ip", "card", "phone")
 MIN_SCORE = 0.6
@@ -52,11 +54,12 @@ def _located(text: Column, pattern: str) -> Column:
     """All matches of a pattern with their places, in code points.
 
     Splitting at the pattern gives the stretches between its matches; their lengths and
-    those of the matches add up to the places.
+    those of the matches add up to the places. An array is copied when something is added to
+    it, so matches are placed in short stretches, each from where the one before ends.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
+    pairs = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit")), lambda p: p["hit"].isNotNull())
+    none = F.array().cast(SPAN)
 
     def step(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.length(pair["gap"])
@@ -65,9 +68,19 @@ def _located(text: Column, pattern: str) -> Column:
                         F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS))).alias("before"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    hits = F.filter(pairs, lambda p: p["hit"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(hits, start, step, lambda done: done["spans"])).otherwise(
-        F.array().cast(SPAN))
+    def placed(some: Column, at: Column) -> Column:
+        return F.aggregate(some, F.struct(at.alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+
+    def length(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0).cast("long"), lambda n, p: n + F.length(p["gap"]) + F.length(p["hit"]))
+
+    def places(pairs: Column) -> Column:
+        stretches = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(STRETCH)), lambda k: F.slice(pairs, k, F.lit(STRETCH)))
+        starts = F.aggregate(stretches, F.array(F.lit(0).cast("long")), lambda all_, some: F.concat(all_, F.array(F.element_at(all_, -1) + length(some))))
+        return F.flatten(F.zip_with(stretches, starts, lambda some, at: F.when(some.isNull(), none).otherwise(placed(some, at))))
+
+    # As a lambda's argument the pairs are found once, not again for each stretch.
+    return F.when(text.rlike(pattern), F.transform(F.array(pairs), places)[0]).otherwise(none)
 
 
 def _digits(value: Column) -> Column:

@@ -59,10 +59,10 @@ def test_token_shards_give_the_texts_back(spark, table, tmp_path, rows):
 
 
 def test_mix_meets_its_targets(table):
-    docs = table([(k, prose(k, 20 + k % 50), None, [None, "a", "b", "c"][k % 4]) for k in range(10, 410)] + ODD[:4])
+    docs = table([(k, prose(k, 20 + k % 50), None, [None, "a", "b", "c"][k % 4]) for k in range(10, 410)] + ODD)
     mixed = mixture.mix_sources(docs, (3, 1, 2), block_words=16, shard_slots=64)
     rows = mixed.collect()
-    assert len(rows) == 404 and {r.row["size"] for r in rows} == {"mine"}
+    assert len(rows) == 400 + len(ODD) and {r.row["size"] for r in rows} == {"mine"}
     for source in (None, "a", "b", "c"):
         own = [r for r in rows if r.row.source == source]
         assert sum(r.size for r in own) == own[0].source_size
@@ -72,7 +72,10 @@ def test_mix_meets_its_targets(table):
     taken = Counter()
     for r in mixture.taken_texts(mixed).collect():
         taken[r.doc_id] += len(WORDS.findall(r.text))
-    assert taken == Counter({r.row.doc_id: r.taken for r in rows if r.taken})
+    want = Counter()
+    for r in rows:
+        want[r.row.doc_id] += r.taken
+    assert taken == +want
     assert mixture.mix_sources(table([]), (1,)).count() == 0
 
 
@@ -260,3 +263,33 @@ def test_account_numbers_before_other_words(table):
     assert found == {k: [numbers[k // len(ends)]] + [ends[-1].strip()] * (k % len(ends) == len(ends) - 1) for k in range(len(texts))}
     wrong = table([(1, "DE89370400440532013001 Please"), (2, "DE89370400440532013000X"), (3, "XDE89370400440532013000 A")])
     assert not any(r.findings for r in personal_data.find_personal_data(wrong).collect())
+
+
+def test_base_kinds_against_their_patterns(table):
+    # random strings of the characters that the four kinds are made of
+    pick, alphabet = random.Random(6), "0123456789" * 3 + "..--+() @@aZ%_é𝄞\n"
+    texts = ["".join(pick.choice(alphabet) for _ in range(pick.randint(0, 80))) for _ in range(3000)]
+    # made-up numbers, many in one text
+    texts += [" ".join(f"a{k}@b.example 10.0.{k % 300}.1 +44 20 7946 {k:04} 4111 1111 1111 {k:04}" for k in range(3000))]
+
+    def luhn(digits):
+        return sum(int(d) if k % 2 == 0 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)}
+    for r in personal_data.find_personal_data(table(list(enumerate(texts)))).collect():
+        want = [(kind, m.start(), m.end()) for kind, (pattern, holds) in kinds.items() for m in re.finditer(pattern, texts[r.doc_id]) if holds(m[0])]
+        assert [(f.kind, f.start, f.end) for f in r.findings if f.kind in kinds] == want
+
+
+def test_long_and_repeated_texts_give_the_driver_few_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_quality, "LEARNED_LINES", 7)
+    seen = []
+    monkeypatch.setattr(line_quality, "fit", lambda features, sizes, first, labels: seen.append(np.diff(first).tolist()))
+    rows = [(1, 1, "a line.\n" * 5000), (2, 0, "one\ntwo"), (3, 0, None)] + [(4, 1, "x\n" * 6)] * 50
+    line_quality.learn_quality(spark.createDataFrame(rows, "doc_id long, quality int, text string"))
+    assert seen == [[7, 2, 0, 6]]
