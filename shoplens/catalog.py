@@ -15,9 +15,13 @@ from shoplens.plans import (
     basket,
     cohorts,
     customers,
+    dataset,
+    finance,
+    history,
     incremental,
     jobs,
     launches,
+    migration,
     models,
     profitability,
     quality,
@@ -25,7 +29,7 @@ from shoplens.plans import (
     revenue,
     reviews,
 )
-from shoplens.session import work_dir
+from shoplens.session import lasting_dir, work_dir
 from shoplens.sources.tables import Shop
 from shoplens.streaming import status_feed
 
@@ -342,6 +346,12 @@ def _out(spark: SparkSession, name: str, path: str) -> str:
     return f"{work_dir(spark)}/shoplens/{name}/{tag}"
 
 
+def _kept(spark: SparkSession, name: str, path: str) -> str:
+    """The same for tables that a later session goes on from."""
+    tag = hashlib.sha1(path.encode()).hexdigest()[:12]
+    return f"{lasting_dir(spark)}/shoplens/{name}/{tag}"
+
+
 # module jobs
 
 
@@ -427,12 +437,12 @@ def approx_heavy_products(spark: SparkSession, path: str) -> DataFrame:
 
 def refresh_monthly_revenue_incremental(spark: SparkSession, path: str) -> DataFrame:
     shop = Shop.read(spark, path)
-    return incremental.refresh_monthly_revenue(shop.orders, _out(spark, "monthly_revenue_store", path))
+    return incremental.refresh_monthly_revenue(shop.orders, _kept(spark, "monthly_revenue_store", path))
 
 
 def merge_order_status_updates(spark: SparkSession, path: str) -> DataFrame:
     shop = Shop.read(spark, path)
-    merged = incremental.merge_status_feed(spark, _out(spark, "orders_with_status", path), shop.status_log, shop.orders)
+    merged = incremental.merge_status_feed(spark, _kept(spark, "orders_with_status", path), shop.status_log, shop.orders)
     return merged.select("order_id", "order_status", "updated_at")
 
 
@@ -465,6 +475,43 @@ def stream_shipping_durations(spark: SparkSession, path: str) -> DataFrame:
     return status_feed.shipping_durations(spark, path)
 
 
+def stream_overdue_shipments(spark: SparkSession, path: str) -> DataFrame:
+    shop = Shop.read(spark, path)
+    shop.check("order_status_log")
+    return status_feed.overdue_shipments(spark, path, shop.orders)
+
+
+def order_status_history(spark: SparkSession, path: str) -> DataFrame:
+    return history.update_status_history(Shop.read(spark, path).status_log, _kept(spark, "order_status_history", path))
+
+
+def distinct_customers_by_span(spark: SparkSession, path: str) -> DataFrame:
+    return approx.distinct_customers_by_span(Shop.read(spark, path), _kept(spark, "monthly_customers", path))
+
+
+def clean_dataset_job(spark: SparkSession, path: str) -> DataFrame:
+    return dataset.publish_clean_dataset(Shop.read(spark, path), _kept(spark, "clean_dataset", path))
+
+
+# what the shop keeps
+
+
+def monthly_income_statement(spark: SparkSession, path: str) -> DataFrame:
+    return finance.monthly_income_statement(Shop.read(spark, path))
+
+
+def refund_audit(spark: SparkSession, path: str) -> DataFrame:
+    return finance.refund_audit(Shop.read(spark, path))
+
+
+def discount_profitability(spark: SparkSession, path: str) -> DataFrame:
+    return finance.discount_profitability(Shop.read(spark, path))
+
+
+def rfm_segment_migration(spark: SparkSession, path: str) -> DataFrame:
+    return migration.rfm_segment_migration(Shop.read(spark, path))
+
+
 # learned models
 
 

@@ -85,30 +85,30 @@ def tier(value: Column, total: Column, cuts: Sequence[tuple[Column, str]], other
     return expr.otherwise(F.lit(otherwise))
 
 
-def positions(df: DataFrame, order: Sequence[Column], out_col: str, partitions: int | None = None) -> DataFrame:
+def positions(df: DataFrame, order: Sequence[Column], out_col: str, partitions: int | None = None,
+              within: Sequence[str] = ()) -> DataFrame:
     """Add ``out_col`` = 1-based position of each row in the total order ``order``
-    (which must break all ties, e.g. end with a unique id).
+    (which must break all ties, e.g. end with a unique id), counted anew in each group of
+    the ``within`` columns.
 
     The rows are range-partitioned on the full sort key, so a key shared by a third
     of all rows is still split across partitions by the tiebreak, then sorted within
     each partition and checkpointed, which fixes the partitioning. A row's position is
-    its partition's offset (from a table with one row per partition) plus its index
-    inside the partition.
+    its partition's offset (from a table with one row per partition and group in it) plus
+    its index inside the partition.
     """
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*[F.col(c).asc() for c in within], *order]
     ranged = checkpointed(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_seq", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    # one row per partition: a global window over it is cheap, and it is safe to broadcast
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0).cast("bigint")),
-    ).select("_pid", "_offset")
+    sizes = ranged.groupBy("_pid", *within).agg(F.count(F.lit(1)).alias("_size"), F.min("_seq").alias("_start"))
+    # few rows per partition: a window over them is cheap, and they are safe to broadcast
+    before = Window.partitionBy(*within).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *within, (F.coalesce(F.sum("_size").over(before), F.lit(0).cast("bigint")) - F.col("_start")).alias("_offset"))
     return (
-        ranged.join(F.broadcast(offsets), "_pid")
+        ranged.join(F.broadcast(offsets), ["_pid", *within])
         .withColumn(out_col, (F.col("_offset") + F.col("_seq") + 1).cast("bigint"))
         .drop("_pid", "_seq", "_offset")
     )

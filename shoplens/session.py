@@ -53,6 +53,16 @@ def work_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or scratch).rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder for state that later sessions go on from.
+
+    Spark gives every session a folder of its own below ``spark.checkpoint.dir``, so this is the
+    configured folder itself. Without that setting there is only the session's folder.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else work_dir(spark)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """The same rows, written once to the shared working folder."""
     work_dir(df.sparkSession)

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import money
-from shoplens.session import work_dir
+from shoplens.operators.ranking import with_total
+from shoplens.session import lasting_dir
 from shoplens.sources.files import matching
 from shoplens.sources.tables import SCHEMAS
 
@@ -30,6 +31,9 @@ FEED = "order_status_log"
 LATE_AFTER_HOURS = 24
 MICROS_PER_HOUR = 3600.0 * 1_000_000
 SLOW_DELIVERY_HOURS = 120
+OVERDUE_HOURS = 120
+# What ends a shipment, whatever happened to the parcel.
+CLOSING = ("Delivered", "Returned", "Cancelled")
 
 
 def read_feed(spark: SparkSession, folder: str, names: str = f"{FEED}*.parquet",
@@ -88,7 +92,7 @@ class FeedQuery:
     def __init__(self, spark: SparkSession, name: str, folder: str, state_dir: str | None = None):
         self.spark = spark
         tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-        base = state_dir or f"{work_dir(spark)}/shoplens/streams/{name}/{tag}"
+        base = state_dir or f"{lasting_dir(spark)}/shoplens/streams/{name}/{tag}"
         self.table = f"{base}/table"
         self.checkpoint = f"{base}/checkpoint"
 
@@ -234,3 +238,36 @@ SELECT CAST(date_trunc('week', d) AS DATE) AS week_start, count(*) AS orders, av
 FROM h GROUP BY 1
 """
 
+
+
+def overdue_shipments(spark: SparkSession, folder: str, orders: DataFrame, state_dir: str | None = None,
+                      feed: DataFrame | None = None) -> DataFrame:
+    """Parcels shipped more than 120 hours ago and not heard of since, with the order's value.
+
+    The state keeps, per order, its first shipment, whether any event closed it and when it was
+    last heard of. "Now" is the latest arrival in the whole feed, so it is taken from the state when
+    the result is read, as are the headers: an order without one keeps its row.
+    """
+    q = FeedQuery(spark, "overdue_shipments", folder, state_dir)
+    events = feed if feed is not None else read_feed(spark, folder)  # minima and maxima ignore copies
+    q.run(events.groupBy("order_id").agg(
+        F.min(F.when(F.col("status") == "Shipped", F.col("event_time"))).alias("shipped_at"),
+        F.max(F.col("status").isin(*CLOSING)).alias("closed"), F.max("ingested_at").alias("heard_at")))
+    if not _has_output(spark, q.table):
+        return _empty(spark, "order_id bigint, customer_id bigint, shipped_at timestamp_ntz, hours_open double, gross_amount double")
+    latest = latest_per_key(spark, q.table, ["order_id"], ["shipped_at", "closed", "heard_at"])
+    waiting = with_total(latest.filter(F.col("shipped_at").isNotNull() & ~F.col("closed")), latest.agg(F.max("heard_at").alias("now")))
+    late = waiting.withColumn("hours_open", hours_between("shipped_at", "now")).filter(F.col("hours_open") > OVERDUE_HOURS)
+    return late.join(orders.select("order_id", "customer_id", "gross_amount"), "order_id", "left").select(
+        "order_id", "customer_id", "shipped_at", "hours_open", money("gross_amount").alias("gross_amount"))
+
+
+OVERDUE_SHIPMENTS_SQL = """
+WITH s AS (SELECT order_id, min(CASE WHEN status = 'Shipped' THEN event_time END) AS shipped_at,
+                  count(CASE WHEN status IN ('Delivered', 'Returned', 'Cancelled') THEN 1 END) AS closed
+           FROM order_status_log GROUP BY 1),
+     h AS (SELECT order_id, shipped_at, (epoch_us((SELECT max(ingested_at) FROM order_status_log)) - epoch_us(shipped_at)) / 3600000000.0 AS hours_open
+           FROM s WHERE shipped_at IS NOT NULL AND closed = 0)
+SELECT h.order_id, o.customer_id, h.shipped_at, h.hours_open, CAST(o.gross_amount AS DOUBLE) AS gross_amount
+FROM h LEFT JOIN shop_orders o ON o.order_id = h.order_id WHERE h.hours_open > 120
+"""

@@ -11,7 +11,7 @@ from shoplens.streaming import status_feed as sf
 from shoplens.testing import compare
 
 QUERIES = ["status_daily_counts", "late_events", "order_latest_status", "delivered_revenue_by_day",
-           "shipping_durations"]
+           "shipping_durations", "overdue_shipments"]
 
 
 def _split_feed(src_root, dest, parts, shuffle_seed=None, only=None):
@@ -30,8 +30,8 @@ def _split_feed(src_root, dest, parts, shuffle_seed=None, only=None):
 
 def _run(spark, name, folder, root, state):
     feed = sf.read_feed(spark, folder, max_files_per_trigger=1)
-    if name == "delivered_revenue_by_day":
-        return sf.delivered_revenue_by_day(spark, folder, Shop.read(spark, root).orders, state_dir=state, feed=feed)
+    if name in ("delivered_revenue_by_day", "overdue_shipments"):
+        return getattr(sf, name)(spark, folder, Shop.read(spark, root).orders, state_dir=state, feed=feed)
     return getattr(sf, name)(spark, folder, state_dir=state, feed=feed)
 
 
