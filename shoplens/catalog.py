@@ -25,6 +25,7 @@ from shoplens.plans import (
     models,
     profitability,
     quality,
+    return_risk,
     returns,
     revenue,
     reviews,
@@ -372,7 +373,7 @@ def customer_segmentation_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def enriched_order_lines(spark: SparkSession, path: str) -> DataFrame:
-    return jobs.write_enriched_order_lines(Shop.read(spark, path), _out(spark, "enriched_order_lines", path))
+    return jobs.write_enriched_order_lines(Shop.read(spark, path), _kept(spark, "enriched_order_lines", path))
 
 
 # data quality
@@ -537,3 +538,7 @@ def clv_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 def monthly_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
     return models.monthly_demand_forecast(Shop.read(spark, path))
+
+
+def order_return_risk_model(spark: SparkSession, path: str) -> DataFrame:
+    return return_risk.order_return_risk_model(Shop.read(spark, path))

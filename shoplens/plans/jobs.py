@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.measures import money
 from shoplens.operators.lines import materialize_lines, order_lines
 from shoplens.plans import cohorts, customers, profitability, quality, returns, revenue
+from shoplens.plans.incremental import latest_version, write_version
 from shoplens.sources.tables import Shop
 
 Report = Callable[[Shop], DataFrame]
@@ -183,15 +184,36 @@ ENRICHED_COLUMNS = ["order_id", "product_id", "quantity", "item_total", "order_d
                     "product_name", "category", "month", "line_cost", "line_profit"]
 
 
+def _month_checksums(lines: DataFrame) -> DataFrame:
+    """One row per month: how many lines it has and a checksum that any change in them alters."""
+    total = F.sum(F.xxhash64(*ENRICHED_COLUMNS).cast("decimal(38,0)"))
+    return lines.groupBy("month").agg(F.concat_ws(":", F.count(F.lit(1)), total).alias("checksum"))
+
+
 def write_enriched_order_lines(shop: Shop, path: str) -> DataFrame:
-    """Replace the table at ``path`` with the enriched lines, partitioned by month.
+    """Bring the table at ``path`` up to date with the enriched lines, partitioned by month.
 
-    Months that are gone from the orders go from the table too. Rows are gathered by month
-    before writing, in even parts, so that a month has few files.
+    Only months whose lines changed are written. Checksums of what each month holds lie in a
+    hidden folder of the table. Those of changed months are taken out before the months are
+    written and put back afterwards, so a run that stops half way leaves them to the next one.
+    If a month has no line left, the whole table is written anew without it. Rows are
+    gathered by month before writing, in even parts, so that a month has few files.
     """
-    (enriched_lines(shop).hint("rebalance", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("month").parquet(path))
-    return shop.spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+    spark, lines, sums = shop.spark, enriched_lines(shop), f"{path}/_checksums"
+    # months are bounded by the calendar
+    now = {r["month"]: r["checksum"] for r in _month_checksums(lines).collect()}
+    stored = latest_version(spark, sums)
+    held = {r["month"]: r["checksum"] for r in spark.read.parquet(stored).collect()} if stored else {}
+    changed = sorted(m for m, checksum in now.items() if held.get(m) != checksum)
+    whole = not held or bool(held.keys() - now.keys())
+    if changed or whole:
+        keep = lambda some: write_version(spark.createDataFrame(list(some.items()), "month string, checksum string").coalesce(1), sums)
+        if not whole:
+            keep({m: None if m in changed else checksum for m, checksum in now.items()})
+        (lines.filter(F.lit(whole) | F.col("month").isin(changed)).hint("rebalance", "month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy("month").parquet(path))
+        keep(now)
+    return spark.read.schema(lines.schema).parquet(path).select(*ENRICHED_COLUMNS)
 
 
 def write_customer_profiles(shop: Shop, path: str) -> DataFrame:

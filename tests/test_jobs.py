@@ -5,6 +5,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import jobs, returns
 from shoplens.sources.tables import SchemaMismatch, Shop
@@ -53,3 +54,32 @@ def test_enriched_lines_are_partitioned_by_month(spark, data_dir, tmp_path):
     assert df.agg({"month": "min"}).first()[0] >= "2023-01"
     months = sorted(p for p in os.listdir(path) if p.startswith("month="))
     assert len(months) == df.select("month").distinct().count()
+
+
+def test_only_changed_months_are_written(spark, data_dir, tmp_path, monkeypatch):
+    root, path = os.path.join(data_dir, "sf0.001"), str(tmp_path / "lines")
+    shop = Shop.read(spark, root)
+    jobs.write_enriched_order_lines(shop, path)
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(path) if "month=" in d for f in names if f.endswith(".parquet")}
+    month_of = lambda found: {f.split("month=")[1][:7] for f in found}
+    first = files()
+    jobs.write_enriched_order_lines(shop, path)
+    assert files() == first
+    more = shop.items.withColumn("quantity", F.when(F.col("order_id") == order_in(shop, "2023-05"), F.col("quantity") + 1).otherwise(F.col("quantity")))
+    changed = Shop.from_frames(spark, shop_orders=shop.orders, products=shop.products, order_items=more)
+    got = jobs.write_enriched_order_lines(changed, path)
+    assert month_of(files() ^ first) == {"2023-05"}
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, jobs.enriched_lines(changed).collect()))
+    # a run that stops after the month was written, and orders that change back meanwhile
+    with monkeypatch.context() as patched:
+        versions = iter([jobs.write_version, None])
+        patched.setattr(jobs, "write_version", lambda *a: next(versions)(*a))
+        with pytest.raises(TypeError):
+            jobs.write_enriched_order_lines(shop, path)
+    got = jobs.write_enriched_order_lines(changed, path)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, jobs.enriched_lines(changed).collect()))
+
+
+def order_in(shop, month):
+    """An order of that month with lines of known products."""
+    return jobs.enriched_lines(shop).where(F.col("month") == month).agg(F.min("order_id")).first()[0]

@@ -1,11 +1,14 @@
 """Learned models, checked on outcomes they were not trained on."""
 
 import os
+import random
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shoplens.plans import models
-from shoplens.sources.tables import Shop
+from shoplens.plans import models, return_risk
+from shoplens.sources.tables import SCHEMAS, Shop
 
 
 def _shop(spark, data_dir):
@@ -65,3 +68,44 @@ def test_demand_forecast_covers_every_sold_product(spark, data_dir):
     assert f.count() == sold
     assert f.filter(F.col("forecast_units") < 0).count() == 0
     assert f.select("forecast_month").distinct().count() == 1
+
+
+def _shop_with_faulty_products(spark, turned=None):
+    """A made-up shop in which orders of products 0 to 4 come back far more often; ``turned`` flips one outcome."""
+    pick, orders, items = random.Random(4), [], []
+    for k in range(4000):
+        day, products = date(2023, 1, 1) + timedelta(days=k // 8), [pick.randrange(40) for _ in range(pick.randint(1, 3))]
+        back = pick.random() < (0.6 if min(products) < 5 else 0.05)
+        status = "In Transit" if k > 3950 else "Returned" if back != (k == turned) else "Delivered"
+        orders.append((k, pick.randrange(900), day, status, Decimal("20.00"), Decimal("2.00"), datetime(2024, 9, 1)))
+        items += [(k, p, 1, Decimal("9.00"), Decimal("9.00")) for p in products]
+    products = [(p, f"s{p}", f"p{p}", "Serum", None, Decimal("3.00"), Decimal("10.00"), date(2022, 1, 1)) for p in range(40)]
+    frames = {"shop_orders": orders, "order_items": items, "products": products, "product_returns": []}
+    return Shop.from_frames(spark, **{t: spark.createDataFrame(rows, SCHEMAS[t]) for t, rows in frames.items()})
+
+
+def test_return_risk_on_later_orders(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = return_risk.order_features(_shop_with_faulty_products(spark)).cache()
+    finished = rows.where("label IS NOT NULL")
+    model = return_risk.learn_return_risk(finished.where("order_date < '2024-02-01'"))
+    later = model.score(finished.where("order_date >= '2024-02-01'")).cache()
+    assert BinaryClassificationEvaluator(rawPredictionCol="return_probability").evaluate(later) > 0.75
+    for group in ("return_probability > 0.3", "return_probability <= 0.3"):
+        found = later.where(group).agg(F.avg("label").alias("real"), F.avg("return_probability").alias("told"), F.count("*").alias("n")).first()
+        assert found.n > 50 and abs(found.real - found.told) < 0.12
+    # an order's own outcome is in none of its features
+    columns = ["order_id", *return_risk.FEATURES]
+    turned = return_risk.order_features(_shop_with_faulty_products(spark, turned=2000))
+    assert rows.where("order_id = 2000").select(columns).first() == turned.where("order_id = 2000").select(columns).first()
+
+
+def test_return_risk_of_open_orders(spark, data_dir):
+    shop = _shop(spark, data_dir)
+    got = return_risk.order_return_risk_model(shop).collect()
+    assert len(got) > 0 and all(0 <= r.return_probability <= 1 for r in got)
+    chances = [r.return_probability for r in got]
+    assert chances == sorted(chances, reverse=True)
+    # returns in this sample don't depend on anything known beforehand, so all chances are near the overall rate
+    assert abs(sum(chances) / len(chances) - 0.09) < 0.05
