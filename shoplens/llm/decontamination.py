@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.common import written
 from shoplens.llm.words import in_pieces, run_hashes, word_hashes
 
 TERM_WORDS = 3
@@ -65,8 +66,23 @@ class Index:
     short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
-def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Index:
-    """Index items by the three-word runs of question and answer together, and short ones whole."""
+@dataclass
+class Collection:
+    """What item weights depend on besides the item: facts about all items with enough words."""
+
+    items: int
+    mean_words: float
+    most_words: int
+    #: Terms in order, and the number of items with each; they cover at least the items to be indexed.
+    terms: np.ndarray
+    holding: np.ndarray
+
+
+def build_index(ids: list[int], questions: list[str], answers: list[str], among: Collection | None = None) -> Index:
+    """Index items by the three-word runs of question and answer together, and short ones whole.
+
+    ``among`` describes all items where these are only a part.
+    """
     words = [word_hashes(pa.array(part, pa.string()), lower=True) for part in (questions, answers)]
     parts = [[h[a:b] for a, b in zip(at[:-1], at[1:], strict=True)] for h, at in words]
     whole = [np.concatenate(p) for p in zip(*parts, strict=True)]
@@ -80,11 +96,13 @@ def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Ind
     runs = [np.unique(run_hashes(whole[k], TERM_WORDS), return_counts=True) for k in fit]
     lengths = np.array([len(whole[k]) for k in fit])
     terms, holding = np.unique(np.concatenate([r[0] for r in runs] or [np.zeros(0, np.uint64)]), return_counts=True)
-    idf = np.log1p((len(fit) - holding + 0.5) / (holding + 0.5))
+    among = among or Collection(len(fit), float(lengths.mean()) if len(fit) else 1.0, int(max(lengths, default=1)), terms, holding)
+    holding = among.holding[np.searchsorted(among.terms, terms)]
+    idf = np.log1p((among.items - holding + 0.5) / (holding + 0.5))
     lists: list[tuple[list[int], list[float]]] = [([], []) for _ in terms]
     for item, (run, count) in enumerate(runs):
         at = np.searchsorted(terms, run)
-        weight = idf[at] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / lengths.mean()))
+        weight = idf[at] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / among.mean_words))
         for t, w in zip(at.tolist(), (weight / weight.sum()).tolist(), strict=True):
             lists[t][0].append(item)
             lists[t][1].append(w)
@@ -93,7 +111,7 @@ def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Ind
     marks = np.zeros(1 << 20, bool)
     marks[terms & np.uint64(len(marks) - 1)] = True
     return Index([ids[k] for k in fit], [np.unique(parts[0][k]) for k in fit], [np.unique(parts[1][k]) for k in fit],
-                 terms, np.array([p.most for p in postings]), postings, int(max(lengths, default=1)), marks, short)
+                 terms, np.array([p.most for p in postings]), postings, among.most_words, marks, short)
 
 
 def search(lists: list[Postings], threshold: float) -> list[tuple[int, float]]:
@@ -208,6 +226,33 @@ def _searcher(index: Index, threshold: float, overlap: float):
     return run
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items with enough words: how many words they have, and their distinct terms."""
+    for batch in batches:
+        parts = [word_hashes(batch.column(c), lower=True) for c in ("question", "answer")]
+        whole = [np.concatenate([h[at[k]:at[k + 1]] for h, at in parts]) for k in range(batch.num_rows)]
+        fit = [k for k, w in enumerate(whole) if len(w) >= LEAST_WORDS]
+        terms = [np.unique(run_hashes(whole[k], TERM_WORDS)).view(np.int64) for k in fit]
+        yield pa.RecordBatch.from_arrays([batch.column("item_id").take(pa.array(fit, pa.int32())), pa.array([len(whole[k]) for k in fit], pa.int64()),
+                                          pa.array(terms, pa.list_(pa.int64()))], ["item_id", "words", "terms"])
+
+
+def _collections(known: DataFrame):
+    """A function that gives the ``Collection`` for the items between two ids."""
+    items = written(known.mapInArrow(_item_terms, "item_id long, words long, terms array<long>"), "item-terms")
+    n, mean, most = items.agg(F.count("*"), F.avg("words"), F.max("words")).first()
+    holding = written(items.select(F.explode("terms").alias("term")).groupBy("term").count(), "item-term-counts")
+
+    def of(first: int, last: int) -> Collection:
+        own = items.where(F.col("item_id").between(first, last)).select(F.explode("terms").alias("term")).distinct()
+        found = holding.join(own, "term", "left_semi").toArrow()
+        terms = found.column("term").to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        return Collection(n, float(mean or 1.0), int(most or 1), terms[order], found.column("count").to_numpy()[order])
+
+    return of
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
     """Find the benchmark items (item_id, question, answer) that each document contains.
 
@@ -225,13 +270,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
                         F.coalesce("text", F.lit("")).alias("body"))
     known = items.where("item_id is not null").select(
         F.col("item_id").cast("long"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")]).distinct()
-    found, last = [], None
+    found, last, among = [], None, None
     while True:
         rest = known if last is None else known.where(F.struct(*known.columns) > last)
         some = rest.orderBy(*known.columns).limit(INDEX_ITEMS).collect()
         if last is not None and not some:
             break
-        index = build_index(*[[r[k] for r in some] for k in range(3)])
+        if len(some) == INDEX_ITEMS:
+            among = among or _collections(known)
+        # Weights are those among all items, however many rounds these take.
+        index = build_index(*[[r[k] for r in some] for k in range(3)], among(some[0][0], some[-1][0]) if among and some else None)
         found.append(texts.mapInArrow(_searcher(index, threshold, overlap), HITS) if index.ids or index.short
                      else texts.limit(0).mapInArrow(lambda batches: iter(()), HITS))
         if len(some) < INDEX_ITEMS:

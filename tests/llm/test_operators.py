@@ -139,6 +139,8 @@ def test_leaked_items_are_found_and_clean_texts_left(spark, table, monkeypatch):
     parts = decontamination.question_and_answer(items)
     found = decontamination.find_leaks(docs, parts).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(100 + k, k) for k in range(10)]
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 1000)  # one round gives the same scores
+    assert sorted(map(repr, decontamination.find_leaks(docs, parts).collect())) == sorted(map(repr, found))
     assert decontamination.without_leaks(docs, parts).count() == len(ODD)
     assert decontamination.find_leaks(docs, parts.limit(0)).count() == 0
     assert decontamination.find_leaks(table([]), parts).count() == 0
