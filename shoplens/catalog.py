@@ -1,7 +1,8 @@
 """Runnable queries: each takes a SparkSession and the folder holding the shop's
 Parquet tables, and returns the query's DataFrame.
 
-These are thin entry points over the plan functions, which take a :class:`Shop`.
+These are thin entry points over the plan functions, which take a :class:`Shop`. Reports that
+are read from the top, such as leaders and trends, come sorted.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.plans import (
     approx,
@@ -83,11 +85,11 @@ def aov_by_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def revenue_product_tiers(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_product_tiers(Shop.read(spark, path))
+    return revenue.revenue_product_tiers(Shop.read(spark, path)).orderBy(F.desc("realized_revenue"))
 
 
 def revenue_top_products(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_top_products(Shop.read(spark, path))
+    return revenue.revenue_top_products(Shop.read(spark, path)).orderBy(F.desc("realized_revenue"))
 
 
 def revenue_best_product_by_year(spark: SparkSession, path: str) -> DataFrame:
@@ -95,15 +97,15 @@ def revenue_best_product_by_year(spark: SparkSession, path: str) -> DataFrame:
 
 
 def revenue_best_product_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_best_product_by_month(Shop.read(spark, path))
+    return revenue.revenue_best_product_by_month(Shop.read(spark, path)).orderBy("month")
 
 
 def revenue_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_by_category(Shop.read(spark, path))
+    return revenue.revenue_by_category(Shop.read(spark, path)).orderBy(F.desc("realized_revenue"))
 
 
 def revenue_top_categories(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_top_categories(Shop.read(spark, path))
+    return revenue.revenue_top_categories(Shop.read(spark, path)).orderBy(F.desc("realized_revenue"))
 
 
 def revenue_best_category_by_year(spark: SparkSession, path: str) -> DataFrame:
@@ -115,7 +117,7 @@ def revenue_best_category_by_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def revenue_category_share(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_category_share(Shop.read(spark, path))
+    return revenue.revenue_category_share(Shop.read(spark, path)).orderBy(F.desc("revenue_share_pct"))
 
 
 def state_revenue_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -139,11 +141,11 @@ def avg_item_value_by_category(spark: SparkSession, path: str) -> DataFrame:
 
 
 def revenue_customer_tiers(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_customer_tiers(Shop.read(spark, path))
+    return revenue.revenue_customer_tiers(Shop.read(spark, path)).orderBy(F.desc("realized_revenue"))
 
 
 def revenue_top_customers(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_top_customers(Shop.read(spark, path))
+    return revenue.revenue_top_customers(Shop.read(spark, path)).orderBy(F.desc("realized_revenue"))
 
 
 def revenue_top_customer_by_year(spark: SparkSession, path: str) -> DataFrame:
@@ -155,11 +157,11 @@ def revenue_top_customer_by_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def revenue_by_gender(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_by_gender(Shop.read(spark, path))
+    return revenue.revenue_by_gender(Shop.read(spark, path)).orderBy(F.desc("realized_revenue"))
 
 
 def revenue_by_age_group(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_by_age_group(Shop.read(spark, path))
+    return revenue.revenue_by_age_group(Shop.read(spark, path)).orderBy(F.desc("realized_revenue"))
 
 
 def aov_by_customer(spark: SparkSession, path: str) -> DataFrame:
@@ -186,7 +188,7 @@ def revenue_rollup_year_category(spark: SparkSession, path: str) -> DataFrame:
 
 
 def summary_product_margin(spark: SparkSession, path: str) -> DataFrame:
-    return profitability.summary_product_margin(Shop.read(spark, path))
+    return profitability.summary_product_margin(Shop.read(spark, path)).orderBy(F.desc("gross_profit"))
 
 
 def margin_by_product(spark: SparkSession, path: str) -> DataFrame:
@@ -194,15 +196,15 @@ def margin_by_product(spark: SparkSession, path: str) -> DataFrame:
 
 
 def margin_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return profitability.margin_by_month(Shop.read(spark, path))
+    return profitability.margin_by_month(Shop.read(spark, path)).orderBy("month")
 
 
 def margin_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return profitability.margin_by_category(Shop.read(spark, path))
+    return profitability.margin_by_category(Shop.read(spark, path)).orderBy(F.desc("margin_pct"))
 
 
 def profit_concentration(spark: SparkSession, path: str) -> DataFrame:
-    return profitability.profit_concentration(Shop.read(spark, path))
+    return profitability.profit_concentration(Shop.read(spark, path)).orderBy(F.desc("gross_profit"))
 
 
 def low_margin_products(spark: SparkSession, path: str) -> DataFrame:
@@ -218,7 +220,7 @@ def underperforming_products(spark: SparkSession, path: str) -> DataFrame:
 
 
 def product_return_profit(spark: SparkSession, path: str) -> DataFrame:
-    return profitability.product_return_profit(Shop.read(spark, path))
+    return profitability.product_return_profit(Shop.read(spark, path)).orderBy(F.desc("return_rate_pct"))
 
 
 # returns
@@ -237,7 +239,7 @@ def returns_by_product(spark: SparkSession, path: str) -> DataFrame:
 
 
 def returns_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return returns.returns_by_category(Shop.read(spark, path))
+    return returns.returns_by_category(Shop.read(spark, path)).orderBy(F.desc("revenue_loss_pct"))
 
 
 def returns_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -245,19 +247,19 @@ def returns_by_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def returns_by_year(spark: SparkSession, path: str) -> DataFrame:
-    return returns.returns_by_year(Shop.read(spark, path))
+    return returns.returns_by_year(Shop.read(spark, path)).orderBy("year")
 
 
 def returns_top_loss_products(spark: SparkSession, path: str) -> DataFrame:
-    return returns.returns_top_loss_products(Shop.read(spark, path))
+    return returns.returns_top_loss_products(Shop.read(spark, path)).orderBy("revenue_loss_rank")
 
 
 def returns_category_loss_share(spark: SparkSession, path: str) -> DataFrame:
-    return returns.returns_category_loss_share(Shop.read(spark, path))
+    return returns.returns_category_loss_share(Shop.read(spark, path)).orderBy(F.desc("pct_of_total_loss"))
 
 
 def returns_mom_trend(spark: SparkSession, path: str) -> DataFrame:
-    return returns.returns_mom_trend(Shop.read(spark, path))
+    return returns.returns_mom_trend(Shop.read(spark, path)).orderBy("month")
 
 
 def return_reasons_by_category(spark: SparkSession, path: str) -> DataFrame:
@@ -276,7 +278,7 @@ def returns_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 
 
 def summary_customer_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return customers.summary_customer_metrics(Shop.read(spark, path))
+    return customers.summary_customer_metrics(Shop.read(spark, path)).orderBy(F.desc("total_revenue"))
 
 
 def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
@@ -292,15 +294,15 @@ def customer_churn_risk(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_top_spenders(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_top_spenders(Shop.read(spark, path))
+    return customers.customer_top_spenders(Shop.read(spark, path)).orderBy(F.desc("total_revenue"))
 
 
 def customer_frequency_segments(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_frequency_segments(Shop.read(spark, path))
+    return customers.customer_frequency_segments(Shop.read(spark, path)).orderBy(F.desc("customer_count"))
 
 
 def revenue_new_vs_returning(spark: SparkSession, path: str) -> DataFrame:
-    return customers.revenue_new_vs_returning(Shop.read(spark, path))
+    return customers.revenue_new_vs_returning(Shop.read(spark, path)).orderBy("order_month")
 
 
 def customer_pareto(spark: SparkSession, path: str) -> DataFrame:
@@ -327,15 +329,15 @@ def customer_profile_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cohort_sizes(spark: SparkSession, path: str) -> DataFrame:
-    return cohorts.cohort_sizes(Shop.read(spark, path))
+    return cohorts.cohort_sizes(Shop.read(spark, path)).orderBy("cohort_month")
 
 
 def cohort_retention_exact_month(spark: SparkSession, path: str) -> DataFrame:
-    return cohorts.cohort_retention_exact_month(Shop.read(spark, path))
+    return cohorts.cohort_retention_exact_month(Shop.read(spark, path)).orderBy("cohort_month", "months_since_first")
 
 
 def cohort_retention_to_date(spark: SparkSession, path: str) -> DataFrame:
-    return cohorts.cohort_retention_to_date(Shop.read(spark, path))
+    return cohorts.cohort_retention_to_date(Shop.read(spark, path)).orderBy("cohort_month", "months_since_first")
 
 
 # helpers
