@@ -1,14 +1,15 @@
 """Licence notices in texts, by a trained paragraph classifier.
 
 Every paragraph (line) is scored by a logistic regression over hashed words and word pairs,
-with a class for each licence family and one for other text. So that a notice counts as much
-inside a long line as in one of its own, stretches of several lengths are scored too. The
-least probability for a find is set on other text that the model has not seen. A find is
-confirmed by comparing the stretch with the notices of its family.
+with a class for each licence family, one for licences outside them and one for other text.
+So that a notice counts as much inside a long line as in one of its own, stretches of several
+lengths are scored too. The least probability of any licence is set on other text that the
+model has not seen. A find is confirmed by comparing the stretch with the notices of its family.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,6 +47,23 @@ NOTICES = {
         "Released under the BSD 3-Clause License.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "mpl-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "public-domain": [
+        "This is free and unencumbered software released into the public domain.",
+        "To the extent possible under law, the author has waived all copyright and related rights to this work.",
+        "Released under CC0 1.0 Universal.",
+        "SPDX-License-Identifier: CC0-1.0",
+        "SPDX-License-Identifier: Unlicense",
+    ],
     "cc-by": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
@@ -61,7 +79,14 @@ NOTICES = {
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
     ],
 }
-FAMILIES = list(NOTICES)
+#: Notices that name a licence of no family above. Names stand for any name; the model learns them with made-up ones.
+UNKNOWN = "unknown"
+UNKNOWN_NOTICES = ["Licensed under the {name} License.", "Released under the terms of the {name} Public License, version 2.",
+                   "Distributed under the {name} licence.", "SPDX-License-Identifier: {name}"]
+#: What such a notice has to look like.
+UNKNOWN_TEMPLATE = re.compile(r"\b(?:licen[sc]ed|released|distributed|published|available|provided)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?"
+                              r"(?:[\w.+-]+\s+){1,5}licen[sc]e\b|\bSPDX-License-Identifier:\s*[\w.+-]+", re.IGNORECASE)
+FAMILIES = [*NOTICES, UNKNOWN]
 PLACES = 1 << 16
 #: Documents whose paragraphs show what other text looks like; half of them set the threshold.
 OTHER_DOCUMENTS = 1000
@@ -72,6 +97,8 @@ STEPS, RATE, PENALTY = 150, 4.0, 1e-4
 FALSE_FINDS, LEAST_PROBABILITY = 0.001, 0.5
 #: Least share of word pairs that a paragraph and a notice have in common, of the shorter one.
 CONFIRMED = 0.6
+#: Likeliest families whose notices a find is compared with.
+CANDIDATES = 3
 #: Words of the stretches, each half over the one before. The longest hold every notice.
 STRETCHES = (4, 8, 16, 32, 64)
 
@@ -145,6 +172,10 @@ def _closest(text: str, family: str, whole: bool = True) -> tuple[float, set[int
     The share is of the shorter one; a part of a line has to hold its share of the notice.
     """
     own = _pairs(text)
+    if family == UNKNOWN:
+        # Just enough to count, so that a notice of a family comes first where both are found.
+        named = UNKNOWN_TEMPLATE.search(text)
+        return (CONFIRMED, _pairs(named[0])) if named else (0.0, set())
     return max(((len(own & n) / max(1, min(len(own), len(n)) if whole else len(n)), own & n) for n in NOTICE_PAIRS[family]),
                key=lambda found: found[0])
 
@@ -186,7 +217,9 @@ def _altered(notice: str, random: np.random.Generator) -> str:
 def fit(other: list[str]) -> LicenceModel:
     """Learn from altered notices and from paragraphs of other text, of which half set the threshold."""
     random = np.random.default_rng(11)
-    notices = [(k, t) for k, f in enumerate(FAMILIES) for n in NOTICES[f] for t in [n, *(_altered(n, random) for _ in range(COPIES))]]
+    names = [f"name{random.integers(1000)}" for _ in range(5)]
+    known = NOTICES | {UNKNOWN: [n.format(name=name) for n in UNKNOWN_NOTICES for name in names]}
+    notices = [(k, t) for k, f in enumerate(FAMILIES) for n in known[f] for t in [n, *(_altered(n, random) for _ in range(COPIES))]]
     other = [o for o in other if max(similarity(o, f) for f in FAMILIES) < CONFIRMED / 2]
     seen, unseen = other[::2], other[1::2]
     texts = [t for _, t in notices] + seen
@@ -211,7 +244,7 @@ def fit(other: list[str]) -> LicenceModel:
     whole[:, used] = weights
     model = LicenceModel(whole, shifts, LEAST_PROBABILITY)
     if unseen:
-        best = model.probabilities(*one_line_each(unseen))[:, :-1].max(1)
+        best = 1 - model.probabilities(*one_line_each(unseen))[:, -1]
         model.threshold = float(min(0.99, max(LEAST_PROBABILITY, np.quantile(best, 1 - FALSE_FINDS))))
     return model
 
@@ -271,15 +304,17 @@ def find_licences(docs: DataFrame, model: LicenceModel, confirmed: float = CONFI
             begins, ends = stretches(line)
             shares = model.of_stretches(words, begins, ends)[:, :-1]
             found: dict[int, list[tuple]] = {}
-            for k in np.flatnonzero(shares.max(1) >= model.threshold):
+            for k in np.flatnonzero(shares.sum(1) >= model.threshold):
                 a, b, own = int(begins[k]), int(ends[k]), int(line[begins[k]])
                 after = b == len(starts) or line[b] != own
                 whole = after and (a == 0 or line[a - 1] != own)
                 text = chars[starts[a]:line_ends[own] if after else starts[b]].tobytes().decode()
-                family = FAMILIES[shares[k].argmax()]
-                alike, common = _closest(text, family, whole)
-                if alike >= confirmed:
-                    found.setdefault(own, []).append((alike, float(shares[k].max()), family, a, b, common))
+                # Families share wording, so the likeliest one that its notices confirm counts.
+                for f in np.argsort(-shares[k])[:CANDIDATES]:
+                    alike, common = _closest(text, FAMILIES[f], whole)
+                    if alike >= confirmed:
+                        found.setdefault(own, []).append((alike, float(shares[k][f]), FAMILIES[f], a, b, common))
+                        break
             ids, rows = batch.column("id").to_pylist(), []
             for k in sorted(found):
                 text, doc = chars[lines[k]:line_ends[k]].tobytes().decode().rstrip("\n"), int(np.searchsorted(first, k, "right")) - 1

@@ -295,3 +295,13 @@ def test_long_and_repeated_texts_give_the_driver_few_lines(spark, monkeypatch):
     rows = [(1, 1, "a line.\n" * 5000), (2, 0, "one\ntwo"), (3, 0, None)] + [(4, 1, "x\n" * 6)] * 50
     line_quality.learn_quality(spark.createDataFrame(rows, "doc_id long, quality int, text string"))
     assert seen == [[7, 2, 0, 6]]
+
+
+def test_less_common_and_unknown_licences(table):
+    # the last two only mention licences
+    texts = ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy was not given, get one.", "Released under the ISC License",
+             "This is free and unencumbered software released into the public domain.", "Licensed under the Eclipse Public License, see NOTICE.",
+             "Distributed under the Boost Software License.", "She has had a driving licence since May.", "The license of a program says who may copy it."]
+    docs = table([(k, f"{prose(k, 30)}\n{t}\n{prose(k + 9, 20)}") for k, t in enumerate(texts)] + [(100 + k, prose(k, 40)) for k in range(60)])
+    found = sorted((r.doc_id, r.family) for r in licences.licence_report(docs).collect())
+    assert found == [(0, "mpl-2.0"), (1, "isc"), (2, "public-domain"), (3, "unknown"), (4, "unknown")]
