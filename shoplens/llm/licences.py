@@ -153,6 +153,11 @@ def _shares(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(1, keepdims=True)
 
 
+def _licensed(shares: np.ndarray) -> np.ndarray:
+    """The probability of the likeliest family or an unknown licence, from those of all classes."""
+    return shares[:, :-2].max(1) + shares[:, -2]
+
+
 def _pairs(text: str) -> set[int]:
     words, _ = word_hashes(pa.array([_plain(text)]), lower=True)
     return set((run_hashes(words, 2) if len(words) > 1 else words).tolist())
@@ -244,7 +249,7 @@ def fit(other: list[str]) -> LicenceModel:
     whole[:, used] = weights
     model = LicenceModel(whole, shifts, LEAST_PROBABILITY)
     if unseen:
-        best = 1 - model.probabilities(*one_line_each(unseen))[:, -1]
+        best = _licensed(model.probabilities(*one_line_each(unseen)))
         model.threshold = float(min(0.99, max(LEAST_PROBABILITY, np.quantile(best, 1 - FALSE_FINDS))))
     return model
 
@@ -302,15 +307,15 @@ def find_licences(docs: DataFrame, model: LicenceModel, confirmed: float = CONFI
             line = np.searchsorted(lines, starts, "right") - 1
             line_ends = np.append(lines[1:], len(chars))
             begins, ends = stretches(line)
-            shares = model.of_stretches(words, begins, ends)[:, :-1]
+            shares = model.of_stretches(words, begins, ends)
             found: dict[int, list[tuple]] = {}
-            for k in np.flatnonzero(shares.sum(1) >= model.threshold):
+            for k in np.flatnonzero(_licensed(shares) >= model.threshold):
                 a, b, own = int(begins[k]), int(ends[k]), int(line[begins[k]])
                 after = b == len(starts) or line[b] != own
                 whole = after and (a == 0 or line[a - 1] != own)
                 text = chars[starts[a]:line_ends[own] if after else starts[b]].tobytes().decode()
                 # Families share wording, so the likeliest one that its notices confirm counts.
-                for f in np.argsort(-shares[k])[:CANDIDATES]:
+                for f in np.argsort(-shares[k, :-1])[:CANDIDATES]:
                     alike, common = _closest(text, FAMILIES[f], whole)
                     if alike >= confirmed:
                         found.setdefault(own, []).append((alike, float(shares[k][f]), FAMILIES[f], a, b, common))
