@@ -18,7 +18,9 @@ from shoplens.plans import (
     cohorts,
     customers,
     dataset,
+    drivers,
     finance,
+    habits,
     history,
     incremental,
     jobs,
@@ -27,10 +29,12 @@ from shoplens.plans import (
     models,
     profitability,
     quality,
+    restatement,
     return_risk,
     returns,
     revenue,
     reviews,
+    sharing,
 )
 from shoplens.session import lasting_dir, work_dir
 from shoplens.sources.tables import Shop
@@ -496,6 +500,33 @@ def clean_dataset_job(spark: SparkSession, path: str) -> DataFrame:
     return dataset.publish_clean_dataset(Shop.read(spark, path), _kept(spark, "clean_dataset", path))
 
 
+def revenue_restatement_job(spark: SparkSession, path: str) -> DataFrame:
+    return restatement.restate_monthly_revenue(Shop.read(spark, path), _kept(spark, "revenue_restatement", path))
+
+
+def shareable_dataset_job(spark: SparkSession, path: str) -> DataFrame:
+    return sharing.publish_shareable_dataset(Shop.read(spark, path), _kept(spark, "shareable_dataset", path))
+
+
+# what moves revenue and returns, and how customers go on
+
+
+def revenue_change_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return drivers.revenue_change_drivers(Shop.read(spark, path)).orderBy("category", "year")
+
+
+def bad_batch_weeks(spark: SparkSession, path: str) -> DataFrame:
+    return drivers.bad_batch_weeks(Shop.read(spark, path))
+
+
+def second_order_curve(spark: SparkSession, path: str) -> DataFrame:
+    return habits.second_order_curve(Shop.read(spark, path)).orderBy("category", "days")
+
+
+def category_adoption_paths(spark: SparkSession, path: str) -> DataFrame:
+    return habits.category_adoption_paths(Shop.read(spark, path)).orderBy(F.desc("customers"), "path")
+
+
 # what the shop keeps
 
 

@@ -53,13 +53,14 @@ class _Version:
             count(F.col("reason") != COPY).alias("rejected_rows"), count(F.col("reason").isNull()).alias("clean_rows"))
 
 
-def _complete(spark: SparkSession, root: str) -> list[int]:
+def published_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the versions under ``root`` whose report, written last, is there."""
     return sorted(int(re.search(r"/v=(\d+)/report/_SUCCESS$", f)[1]) for f in matching(spark, f"{root}/v=*/report/_SUCCESS"))
 
 
 def clean_dataset(spark: SparkSession, root: str) -> Shop | None:
     """The tables of the latest complete version under ``root``, for any report to run on."""
-    versions = _complete(spark, root)
+    versions = published_versions(spark, root)
     return Shop.read(spark, f"{root}/v={versions[-1]}") if versions else None
 
 
@@ -72,7 +73,7 @@ def publish_clean_dataset(shop: Shop, root: str) -> DataFrame:
     exported several times one row stays, and so does the first of a review's submissions.
     """
     spark, none = shop.spark, F.lit(None).cast("string").alias("reason")
-    versions = _complete(spark, root)
+    versions = published_versions(spark, root)
     version = _Version(spark, f"{root}/v={versions[-1] + 1 if versions else 1}")
     version.write("customers", quality.standardised_customers(shop.customers).select("*", none))
     products = version.write("products", shop.products.withColumn("category", quality.title_words(F.col("category"))).select("*", none))
