@@ -129,12 +129,15 @@ def fit(texts: np.ndarray, openings: np.ndarray, languages: list[str]) -> Langua
 def learn_languages(docs: DataFrame, usable: Column, most: int = LEARNED) -> LanguageModel | None:
     """Fit a model to the text and lang of at most ``most`` usable documents per language.
 
-    Rows without lang or without a letter are not used. None if nothing is left.
+    Rows without lang or without a letter are not used, and of rows that share a doc_id one is.
+    None if nothing is left.
     """
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select("doc_id", "lang")
+    chosen = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select("doc_id", "lang").distinct()
               .withColumn("k", F.row_number().over(first)).where(F.col("k") <= most).select("doc_id", F.lit(True).alias("chosen")))
-    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
+    found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # A doc_id that many rows share is learned from once.
+    sample = found.groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("r")).select("doc_id", "r.lang", "r.text")
 
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([r.tobytes() for r in np.packbits(presence(texts), axis=1)], pa.binary())

@@ -5,13 +5,16 @@ shards with a fixed number of slots. For every shard the number of slots of each
 drawn at random, such that the totals come out at the targets; a source's slots then go
 through its blocks in a pseudorandom order, and start again when all have been taken.
 Slots and blocks meet in a join on source and block number.
+
+Where there are thousands of sources, neighbours share a lot: shards draw slots for each lot,
+and a pseudorandom order deals a lot's slots to its sources. No task and no driver holds them all.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import sys
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,43 +25,34 @@ from pyspark.sql import functions as F
 from shoplens.llm.common import WORD, written
 from shoplens.llm.permutation import permuted
 from shoplens.llm.words import in_pieces, text_bytes, word_starts
+from shoplens.operators.ranking import positions
 
 #: Words of a block, and slots of an output shard.
 BLOCK_WORDS, SHARD_SLOTS = 64, 16_384
-#: Sources are a short list that somebody gives weights to; their totals pass the driver.
-MAX_SOURCES = 100_000
+#: Shards draw for so many lots of sources; up to this number each source is a lot of its own.
+LOTS = 4096
 #: Documents are packed in groups of about so many words, so no source is packed in one task.
 GROUP_WORDS = 1 << 21
 #: Largest number of slots that the random generator can split; larger ones are split in proportion.
 DRAWABLE = 10**9
 
 
-@dataclass
-class Source:
-    name: str | None
-    weight: float
-    words: int
-    target: float = 0.0
-    blocks: int = 0
-    slots: int = 0
-
-
-def share_out(sources: list[Source], share: float, most: float) -> None:
-    """Set targets in proportion to the weights that add up to ``share`` of all words.
+def _unit(sources: DataFrame, share: float, most: float) -> float:
+    """What a source gets for a weight of 1, so that all targets add up to ``share`` of all words.
 
     No target exceeds ``most`` times its source's words; what is above goes to the other
     sources by weight, until none is above.
     """
-    left, open_ = share * sum(s.words for s in sources), list(sources)
-    while open_:
-        unit = left / sum(s.weight for s in open_)
-        full = [s for s in open_ if s.weight * unit > most * s.words]
-        for s in full or open_:
-            s.target = most * s.words if full else s.weight * unit
-        if not full:
-            return
-        left -= sum(s.target for s in full)
-        open_ = [s for s in open_ if s not in full]
+    unit, full = 0.0, -1
+    while True:
+        above = F.col("weight") * unit > most * F.col("words")
+        r = sources.agg(F.sum("words").alias("words"), F.count(F.when(above, 1)).alias("full"),
+                        F.sum(F.when(above, most * F.col("words"))).alias("used"), F.sum(F.when(~above, F.col("weight"))).alias("open")).first()
+        if r["full"] == full:
+            return unit
+        if not r["open"]:
+            return sys.float_info.max
+        unit, full = (share * r["words"] - (r["used"] or 0)) / r["open"], r["full"]
 
 
 def _drawn(counts: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:
@@ -98,41 +92,42 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(size, pa.int64())], ["doc_id", "print", "source", "size"])
 
 
-def _slots(sources: list[Source], shard_slots: int, seed: int):
-    """For each shard, its slots with the source and the block that fill them."""
-    slots, blocks = np.array([s.slots for s in sources], np.int64), [s.blocks for s in sources]
-
+def _draw(slots: np.ndarray, shard_slots: int, seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For each shard, its number of slots of every lot, and the lot's slots in the shards before."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for shard in frame["id"]:
                 counts, before = shard_counts(int(shard), slots, shard_slots, seed)
-                source = np.repeat(np.arange(len(slots)), counts)
-                block = np.empty(len(source), np.int64)
-                at = 0
-                for k in np.flatnonzero(counts):
-                    index = before[k] + np.arange(counts[k])
-                    for turn in range(int(index[0]) // blocks[k], int(index[-1]) // blocks[k] + 1):
-                        now = index // blocks[k] == turn
-                        key = seed * 1_000_003 + int(k) * 1009 + turn
-                        block[at:at + counts[k]][now] = permuted(index[now] % blocks[k], blocks[k], key)
-                    at += counts[k]
-                order = np.random.default_rng([seed, int(shard)]).permutation(len(source))
-                yield pd.DataFrame({"slot": shard * shard_slots + order, "source_number": source, "source_block": block})
-
+                lot = np.flatnonzero(counts)
+                yield pd.DataFrame({"lot": lot, "before": before[lot], "n": counts[lot]})
     return run
 
 
-def _source_order(sources: Sequence[str | None]) -> list[str | None]:
-    """By code point, null last."""
-    return sorted((s for s in sources if s is not None)) + [None] * (None in sources)
+def _fill(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The source and the block of every slot that a shard has drawn for a lot."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for lot, before, n, numbers, slots, blocks in frame.itertuples(index=False, name=None):
+                ends = np.cumsum(slots)
+                place = permuted(before + np.arange(n), int(ends[-1]), seed * 1_000_003 - lot - 1)
+                source = np.searchsorted(ends, place, "right")
+                turn, block = np.divmod(place - (ends - slots)[source], blocks[source])
+                order = np.lexsort((turn, source))
+                changes = np.flatnonzero(np.diff(source[order]) | np.diff(turn[order])) + 1
+                for same in np.split(order, changes):
+                    k = source[same[0]]
+                    block[same] = permuted(block[same], int(blocks[k]), seed * 1_000_003 + int(numbers[k]) * 1009 + int(turn[same[0]]))
+                yield pd.DataFrame({"source_number": numbers[source], "source_block": block})
+    return run
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: float = 2.0, seed: int = 1,
-                block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+                block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, most_lots: int = LOTS) -> DataFrame:
     """Choose how often every part of every document is taken, so that sources meet their targets.
 
     Sources, ordered by code point with null last, get ``weights`` in turn, repeating.
-    Targets add up to ``share`` times all words; see ``share_out`` for ``most``.
+    Targets add up to ``share`` times all words, but none exceeds ``most`` times its source's
+    words; what is above is shared anew among the others. There may be any number of sources.
 
     Returns one row per input row: row (a struct of the input columns), size (words),
     source_size, target (of the source), taken (words that the mix takes, repeats counted)
@@ -142,8 +137,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     A null or empty text has size 0, no parts and is never taken; null is a source of its
     own. Rows equal in doc_id, text and source each count in sizes and targets; they share their
     blocks, so the mix takes the same of each. An
-    empty table gives an empty result. More than MAX_SOURCES sources raise an error.
+    empty table gives an empty result.
     """
+    spark = docs.sparkSession
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("doc_id", "text", "source").alias("print"))
@@ -151,20 +147,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     lines = written(texts.mapInArrow(_sizes, "doc_id long, print long, source string, size long"), "sizes")
     lines = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
 
-    totals = lines.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("words")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; give documents a coarser source")
-    words = {r["source"]: r["words"] for r in totals}
-    sources = [Source(s, weights[k % len(weights)], words[s]) for k, s in enumerate(_source_order(list(words)))]
-    share_out(sources, share, most)
-
-    spark = docs.sparkSession
-    numbers = spark.createDataFrame([(s.name, k, s.words, float(s.target)) for k, s in enumerate(sources)],
-                                    "of string, number long, source_size long, target double")
-    numbered = lines.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("of"))).drop("source", "of")
+    totals = lines.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("words"))
+    ranked = positions(totals, [F.col("source").asc_nulls_last()], "number").withColumn("number", F.col("number") - 1)
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("number") % len(weights) + 1).cast("int"))
+    sources = written(ranked.withColumn("weight", weight), "sources")
+    unit = _unit(sources, share, most)
+    count, words = sources.agg(F.count("*"), F.coalesce(F.sum("words"), F.lit(0))).first()
+    numbers = sources.select(F.col("source").alias("of"), "number", F.col("words").alias("source_size"),
+                             F.least(F.col("weight") * unit, most * F.col("words")).alias("target"))
+    numbered = lines.join(numbers, F.col("source").eqNullSafe(F.col("of"))).drop("source", "of")
 
     # Pack each group of a source on its own, then number the blocks through the source.
-    groups = max(1, sum(words.values()) // GROUP_WORDS)
+    groups = max(1, words // GROUP_WORDS)
     order = Window.partitionBy("number", "group").orderBy("print", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     placed = written(numbered.withColumn("group", F.pmod(F.xxhash64("print", F.lit(seed)), F.lit(groups)))
                      .withColumn("end", F.sum("size").over(order)), "placed")
@@ -172,12 +166,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     before = Window.partitionBy("number").orderBy("group").rowsBetween(Window.unboundedPreceding, 0)
     firsts = blocks.select(F.col("number").alias("of"), F.col("group").alias("in"), (F.sum("n").over(before) - F.col("n")).alias("first"))
 
-    for r in blocks.groupBy("number").agg(F.sum("n").alias("n")).collect():
-        s = sources[r["number"]]
-        s.blocks, s.slots = r["n"], round(r["n"] * s.target / s.words) if s.words else 0
-    shards = -(-sum(s.slots for s in sources) // shard_slots)
-    taken = (spark.range(0, shards, 1, max(1, min(shards, 10_000)))
-             .mapInPandas(_slots(sources, shard_slots, seed), "slot long, source_number long, source_block long")
+    slots = F.round(F.col("blocks") * F.col("target") / F.col("source_size")).cast("long")
+    filled = (blocks.groupBy("number").agg(F.sum("n").alias("blocks")).join(numbers.where("source_size > 0"), "number")
+              .select("number", "blocks", slots.alias("slots")).where("slots > 0"))
+    lot = F.floor(F.col("number") * min(count, most_lots) / max(count, 1)).alias("lot")
+    members = F.array_sort(F.collect_list(F.struct("number", "slots", "blocks")))
+    lots = written(filled.groupBy(lot).agg(F.sum("slots").alias("total"), members.alias("m")), "lots")
+    lot_slots = np.zeros(min(count, most_lots), np.int64)
+    for r in lots.select("lot", "total").collect():
+        lot_slots[r["lot"]] = r["total"]
+    shards = -(-int(lot_slots.sum()) // shard_slots)
+    drawn = spark.range(0, shards, 1, max(1, min(shards, 10_000))).mapInPandas(_draw(lot_slots, shard_slots, seed), "lot long, before long, n long")
+    taken = (drawn.join(lots, "lot").select("lot", "before", "n", "m.number", "m.slots", "m.blocks")
+             .mapInPandas(_fill(seed), "source_number long, source_block long")
              .groupBy("source_number", "source_block").agg(F.count("*").alias("times")))
 
     start, end = F.col("end") - F.col("size"), F.col("end")

@@ -79,6 +79,28 @@ def test_mix_meets_its_targets(table):
     assert mixture.mix_sources(table([]), (1,)).count() == 0
 
 
+@pytest.mark.parametrize("lots", [1, 7, 4096])
+def test_many_sources_meet_their_targets(table, lots):
+    docs = table([(k, prose(k, 40 + k), None, None if k % 30 == 0 else f"s{k % 30}") for k in range(300)])
+    rows = mixture.mix_sources(docs, (3, 1, 2), block_words=8, shard_slots=64, most_lots=lots).collect()
+    size = Counter()
+    for r in rows:
+        size[r.row.source] += r.size
+    names = [*sorted(s for s in size if s), None]
+    weight = {s: (3, 1, 2)[k % 3] for k, s in enumerate(names)}
+    left, open_, want = 1.5 * sum(size.values()), set(names), {}
+    while open_:
+        unit = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if weight[s] * unit > 2 * size[s]}
+        want |= {s: 2 * size[s] if full else weight[s] * unit for s in full or open_}
+        left -= sum(want[s] for s in full)
+        open_ = open_ - full if full else set()
+    for r in rows:
+        assert (r.source_size, r.target) == (size[r.row.source], pytest.approx(want[r.row.source])) and r.taken <= 2 * r.size
+    for s in names:
+        assert sum(r.taken for r in rows if r.row.source == s) == pytest.approx(want[s], rel=0.03)
+
+
 def test_shard_counts_add_up_to_the_slots():
     slots = np.array([700, 0, 250, 51])
     shards = [mixture.shard_counts(k, slots, 100, seed=3) for k in range(11)]

@@ -15,11 +15,12 @@ def test_stages(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    counts = []
+    docs, counts = docs.union(docs.where("doc_id IN (7, 8)")), []
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, folder)
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         counts.append({r.doc_id for r in docs.collect()})
+        assert docs.count() == len(counts[-1]) + (2 if len(counts) == 1 else 0)
     assert counts == [{*range(30), 100, 101}, {*range(30), 101}, {*range(30)}]
     written = corpus_pipeline.run(spark, folder)
     assert {i for r in written.collect() for i in r.doc_ids} <= set(range(30)) and written.count() > 0
