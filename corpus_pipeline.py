@@ -28,10 +28,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 per cent of its five-word shingles.
 
-    Documents without a doc_id stay, and so does every row that repeats a document that stays.
+    Documents without a doc_id stay. Of rows that repeat a doc_id, one stays.
     """
-    dropped = near_duplicates.near_duplicates(docs, shingle_words=5, percent=80).where(~F.col("kept") & F.col("doc_id").isNotNull())
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = near_duplicates.near_duplicates(docs, shingle_words=5, percent=80).where(F.col("doc_id").isNotNull())
+    marks = found.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("NOT kept OR rows > 1")
+    marks = written(marks, "marks")
+    repeated = docs.join(marks.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(marks, "doc_id", "left_anti").select(*docs.columns).union(repeated.select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
