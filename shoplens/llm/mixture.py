@@ -176,8 +176,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     for r in lots.select("lot", "total").collect():
         lot_slots[r["lot"]] = r["total"]
     shards = -(-int(lot_slots.sum()) // shard_slots)
-    drawn = spark.range(0, shards, 1, max(1, min(shards, 10_000))).mapInPandas(_draw(lot_slots, shard_slots, seed), "lot long, before long, n long")
+    tasks = max(1, min(shards, 10_000))
+    drawn = spark.range(0, shards, 1, tasks).mapInPandas(_draw(lot_slots, shard_slots, seed), "lot long, before long, n long")
     taken = (drawn.join(lots, "lot").select("lot", "before", "n", "m.number", "m.slots", "m.blocks")
+             .repartition(tasks, "lot", "before")  # few rows, but each stands for thousands of slots
              .mapInPandas(_fill(seed), "source_number long, source_block long")
              .groupBy("source_number", "source_block").agg(F.count("*").alias("times")))
 
