@@ -178,7 +178,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     shards = -(-int(lot_slots.sum()) // shard_slots)
     tasks = max(1, min(shards, 10_000))
     drawn = spark.range(0, shards, 1, tasks).mapInPandas(_draw(lot_slots, shard_slots, seed), "lot long, before long, n long")
-    taken = (drawn.join(lots, "lot").select("lot", "before", "n", "m.number", "m.slots", "m.blocks")
+    # Spark takes what Python tasks return for as small as their input, and would broadcast it
+    # through the driver. What has rows for shards, blocks or documents meets in merge joins.
+    taken = (drawn.hint("merge").join(lots, "lot").select("lot", "before", "n", "m.number", "m.slots", "m.blocks")
              .repartition(tasks, "lot", "before")  # few rows, but each stands for thousands of slots
              .mapInPandas(_fill(seed), "source_number long, source_block long")
              .groupBy("source_number", "source_block").agg(F.count("*").alias("times")))
@@ -191,14 +193,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     pieces = pieces.select("doc_id", "print", "number", (F.col("first") + F.col("k")).alias("block"),
                            (begin - start).alias("begin"),
                            (F.least(end, (F.col("k") + 1) * block_words) - begin).alias("words"))
-    joined = pieces.join(taken, (F.col("number") == F.col("source_number")) & (F.col("block") == F.col("source_block")), "left")
+    joined = pieces.join(taken.hint("merge"), (F.col("number") == F.col("source_number")) & (F.col("block") == F.col("source_block")), "left")
     times = F.coalesce("times", F.lit(0)).alias("times")
     found = joined.groupBy(F.col("doc_id").alias("id"), F.col("print").alias("mark")).agg(
         F.sum(F.col("words") * times).alias("taken"), F.array_sort(F.collect_list(F.struct("begin", "words", times))).alias("parts"))
 
     facts = placed.select(F.col("doc_id").alias("id"), F.col("print").alias("mark"), "size", "source_size", "target")
     same = lambda other: F.col("doc_id").eqNullSafe(other["id"]) & (F.col("print") == other["mark"])
-    return (rows.join(facts, same(facts)).drop("id", "mark").join(found, same(found), "left")
+    return (rows.join(facts.hint("merge"), same(facts)).drop("id", "mark").join(found, same(found), "left")
             .select("row", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
                     F.coalesce("parts", F.array().cast(found.schema["parts"].dataType)).alias("parts")))
 

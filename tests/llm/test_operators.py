@@ -79,6 +79,25 @@ def test_mix_meets_its_targets(table):
     assert mixture.mix_sources(table([]), (1,)).count() == 0
 
 
+def broadcast_steps(plan):
+    """The lines of a plan that stand below a broadcast."""
+    found, above = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if above is not None and depth > above:
+            found.append(line)
+        else:
+            above = depth if "BroadcastExchange" in line else None
+    return "\n".join(found)
+
+
+def test_drawn_slots_and_blocks_are_not_broadcast(table, capsys):
+    docs = table([(k, prose(k, 40), None, "ab"[k % 2]) for k in range(50)])
+    mixture.mix_sources(docs, (3, 1, 2), block_words=8, shard_slots=64).explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "MapInPandas" not in broadcast_steps(plan)
+
+
 @pytest.mark.parametrize("lots", [1, 7, 4096])
 def test_many_sources_meet_their_targets(table, lots):
     docs = table([(k, prose(k, 40 + k), None, None if k % 30 == 0 else f"s{k % 30}") for k in range(300)])
