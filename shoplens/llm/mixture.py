@@ -200,7 +200,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
 
     facts = placed.select(F.col("doc_id").alias("id"), F.col("print").alias("mark"), "size", "source_size", "target")
     same = lambda other: F.col("doc_id").eqNullSafe(other["id"]) & (F.col("print") == other["mark"])
-    return (rows.join(facts.hint("merge"), same(facts)).drop("id", "mark").join(found, same(found), "left")
+    return (rows.join(facts.hint("merge"), same(facts)).drop("id", "mark").join(found.hint("merge"), same(found), "left")
             .select("row", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
                     F.coalesce("parts", F.array().cast(found.schema["parts"].dataType)).alias("parts")))
 

@@ -98,6 +98,15 @@ def test_drawn_slots_and_blocks_are_not_broadcast(table, capsys):
     assert "MapInPandas" in plan and "MapInPandas" not in broadcast_steps(plan)
 
 
+def test_words_taken_are_not_broadcast(table, capsys):
+    docs = table([(k, prose(k, 40), None, "ab"[k % 2]) for k in range(50)])
+    report = mixture.mix_report(docs, (3, 1, 2))
+    assert len(report.collect()) == 50
+    report.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "Generate" in plan and "Generate" not in broadcast_steps(plan)
+
+
 @pytest.mark.parametrize("lots", [1, 7, 4096])
 def test_many_sources_meet_their_targets(table, lots):
     docs = table([(k, prose(k, 40 + k), None, None if k % 30 == 0 else f"s{k % 30}") for k in range(300)])
