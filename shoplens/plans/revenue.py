@@ -54,7 +54,7 @@ def _customer_header_by(shop: Shop, periods: tuple[str, ...]) -> DataFrame:
     per = orders.groupBy(*[labels[p].alias(p) for p in periods], "customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("gross_amount").alias("realized_revenue")
     )
-    return per.join(shop.customers, "customer_id")
+    return per.join(shop.customers.hint("merge"), "customer_id")
 
 
 # ---------------------------------------------------------------- summaries
@@ -654,7 +654,7 @@ def state_revenue_by_month(shop: Shop) -> DataFrame:
     per_customer = orders.groupBy(month_label().alias("month"), "customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("gross_amount").alias("realized_revenue")
     )
-    states = per_customer.join(shop.customers.select("customer_id", "state"), "customer_id", "left")
+    states = per_customer.join(shop.customers.select("customer_id", "state").hint("merge"), "customer_id", "left")
     s = states.groupBy("month", "state").agg(
         F.sum("total_orders").alias("total_orders"), F.sum("realized_revenue").alias("realized_revenue")
     )

@@ -2,13 +2,16 @@
 and a rerun leaves exactly one copy of each output."""
 
 import os
+import re
 import shutil
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.plans import jobs, returns
-from shoplens.sources.tables import SchemaMismatch, Shop
+from shoplens.plans import customers, jobs, returns, revenue
+from shoplens.sources.tables import SCHEMAS, SchemaMismatch, Shop
 from shoplens.testing import compare
 
 
@@ -42,6 +45,23 @@ def test_job_fails_before_writing_on_schema_mismatch(spark, data_dir, tmp_path):
     assert not out.exists()
 
 
+@pytest.mark.parametrize("report", [revenue.summary_customer_revenue, revenue.aov_by_gender, revenue.state_revenue_by_month,
+                                    customers.summary_customer_metrics, customers.customer_category_preference],
+                         ids=lambda report: report.__name__)
+def test_customers_are_not_broadcast(spark, tmp_path, capsys, report):
+    rows = {"customers": [(1, "Ada", "Pune", "MH", "Female", "18-24", None)],
+            "shop_orders": [(7, 1, date(2024, 5, 1), "Delivered", Decimal(9), Decimal(1), None)],
+            "order_items": [(7, 3, 1, Decimal(8), Decimal(8))],
+            "products": [(3, "s", "Soap", "Bath", "Neem", Decimal(2), Decimal(8), None)]}
+    for name, some in rows.items():
+        spark.createDataFrame(some, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = report(Shop.read(spark, str(tmp_path)))
+    assert found.count() == 1
+    found.explain("formatted")
+    joins = re.findall(r"^\(\d+\) (\w+Join).*\nLeft keys \[1\]: \[customer_id", capsys.readouterr().out, re.M)
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_enriched_lines_are_partitioned_by_month(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     path = str(tmp_path / "lines")
