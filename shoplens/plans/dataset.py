@@ -9,12 +9,14 @@ half way leaves the version before in use, and the next run replaces what it lef
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans import quality, reviews
 from shoplens.plans.incremental import MERGE_ORDER_STATUS_UPDATES_SQL, merged_status
+from shoplens.session import work_dir
 from shoplens.sources.files import matching
 from shoplens.sources.tables import Shop, table_path
 
@@ -38,8 +40,14 @@ class _Version:
         self.spark, self.path = spark, path
 
     def write(self, name: str, checked: DataFrame) -> DataFrame:
-        """Write rows that have a ``reason`` to quarantine, copies included, and the others as clean."""
+        """Write rows that have a ``reason`` to quarantine, copies included, and the others as clean.
+
+        Both are read from one written copy of the checked rows, so the checks and their joins run once.
+        """
         columns = [c for c in checked.columns if c != "reason"]
+        once = f"{work_dir(self.spark)}/checked-{name}-{uuid4().hex}"
+        checked.write.parquet(once)
+        checked = self.spark.read.schema(checked.schema).parquet(once)
         checked.filter(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(table_path(self.path, name))
         checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(table_path(f"{self.path}/quarantine", name))
         return self.spark.read.parquet(table_path(self.path, name))

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import dataset, revenue
 from shoplens.sources.tables import Shop
@@ -40,3 +41,17 @@ def test_a_stopped_run_leaves_the_version_before(spark, data_dir, tmp_path, monk
     assert _rows(revenue.revenue_by_month(dataset.clean_dataset(spark, root))) == before
     assert _rows(dataset.publish_clean_dataset(shop, root)) == first  # one copy of each table, nothing of the stopped run
     assert _rows(revenue.revenue_by_month(dataset.clean_dataset(spark, root))) == before
+
+
+def test_rows_are_checked_once(spark, tmp_path):
+    checks = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def reason(order_id):
+        checks.add(1)
+        return "odd" if order_id % 2 else None
+
+    version = dataset._Version(spark, str(tmp_path / "v=1"))
+    clean = version.write("shop_orders", spark.range(6).select(F.col("id").alias("order_id"), reason("id").alias("reason")))
+    assert _rows(clean) == [(0,), (2,), (4,)] and checks.value == 6
+    assert version.counts("shop_orders").first()[1:] == (6, 0, 3, 3)
