Revenue job: sum orders and lines once and build all reports from the sums

Symptom: revenue_analysis_job read its input over and over. To write 31 reports from 1.0 million orders and 3.3 million lines it read 68.4 million rows.
Evidence: Every report scanned the orders or the joined lines itself. Ten of them each joined the customers again, so the job had 11 sort-merge joins.
Fix: The job writes delivered revenue summed per month, per month and product, and per customer with and without the month. The reports add these exact sums up. Only the best customer of each year still reads the orders. Reports run on their own work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1247 -> 774 s, shuffle 2.41 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.12 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4304 -> 2585 s, shuffle 14.21 -> 9.02 GB, spill 0.00 -> 0.00 GB, read 19.08 -> 6.59 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1060 -> 788 s, shuffle 2.22 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.07 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 606 -> 606 MB.

@@ -4,8 +4,8 @@ Each module job
 
 1. reads all its inputs with their declared schemas, so a changed file fails the job
    before anything is written;
-2. writes the joined order lines (and, for customers, the per-customer metrics) once
-   to its output folder and reads every report from that table;
+2. writes the joined order lines (and the delivered revenue summed from them and the orders,
+   or the per-customer metrics) once to its output folder and reads every report from there;
 3. overwrites each output as its own Parquet table, so a rerun after a stop replaces
    any partial output and a finished run leaves exactly one copy of each;
 4. returns one row per output with its row count.
@@ -136,10 +136,12 @@ def write_outputs(shop: Shop, outputs: dict[str, Report], out_dir: str) -> list[
 
 
 def run_module(shop: Shop, inputs: tuple[str, ...], outputs: dict[str, Report], out_dir: str,
-               metrics: bool = False) -> DataFrame:
+               metrics: bool = False, sums: bool = False) -> DataFrame:
     """Check inputs, write the shared bases, then write every output of a module."""
     shop.check(*inputs)
     materialize_lines(shop, f"{out_dir}/_base/order_lines")
+    if sums:
+        revenue.materialize_revenue(shop, f"{out_dir}/_base/revenue")
     if metrics:
         customers.materialize_customer_metrics(shop, f"{out_dir}/_base/customer_metrics")
     return _result(shop.spark, write_outputs(shop, outputs, out_dir))
@@ -147,7 +149,7 @@ def run_module(shop: Shop, inputs: tuple[str, ...], outputs: dict[str, Report],
 
 def revenue_analysis_job(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """The four revenue summaries and the 27 revenue reports."""
-    return run_module(Shop.read(spark, path), MODULE_INPUTS["revenue"], REVENUE_OUTPUTS, out_dir)
+    return run_module(Shop.read(spark, path), MODULE_INPUTS["revenue"], REVENUE_OUTPUTS, out_dir, sums=True)
 
 
 def profitability_analysis_job(spark: SparkSession, path: str, out_dir: str) -> DataFrame:

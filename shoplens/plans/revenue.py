@@ -5,14 +5,16 @@ order) and line revenue (``item_total`` of its lines). Order-level reports aggre
 headers; product and category reports aggregate lines. Every report here counts only
 orders whose status is exactly ``Delivered``.
 
-Each report aggregates at the grain it needs straight from the raw tables, rather
-than stacking aggregates on a month-level summary, and customer reports reduce orders
-to one row per customer (and period) before joining the customer dimension.
-Money stays decimal until the output, where it becomes DOUBLE.
+Each report on its own aggregates at the grain it needs straight from the raw tables,
+and customer reports reduce orders to one row per customer (and period) before joining
+the customer dimension. A job that writes all reports sums the raw tables once (see
+:func:`materialize_revenue`) and adds those sums up. Money stays decimal until the
+output, where it becomes DOUBLE, so both ways give the same amounts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,19 +38,47 @@ def delivered_lines(shop: Shop) -> DataFrame:
     return order_lines(shop, REALIZED)
 
 
-def _header_by(shop: Shop, period: str | None) -> DataFrame:
-    """Delivered order count and decimal header revenue per period ('month'/'year'/None)."""
-    orders = delivered_orders(shop)
-    aggs = [F.count(F.lit(1)).alias("total_orders"), F.sum("gross_amount").alias("realized_revenue")]
-    if period is None:
-        return orders.agg(*aggs)
-    label = month_label() if period == "month" else year_label()
-    return orders.groupBy(label.alias(period)).agg(*aggs)
+# Keys under which a job keeps delivered revenue that it has already summed and written once.
+ORDER_SUMS = "_order_revenue_by_month"
+LINE_SUMS = "_line_revenue_by_month_and_product"
+CUSTOMER_SUMS = {(): "_revenue_by_customer", ("month",): "_revenue_by_customer_and_month"}
+
+
+def _added_up(sums: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Stored counts and revenue per combination of fewer keys. Without any row the count is 0."""
+    return sums.groupBy(*keys).agg(
+        F.coalesce(F.sum(count), F.lit(0)).alias(count), F.sum("realized_revenue").alias("realized_revenue"))
+
+
+def _header_by(shop: Shop, *periods: str) -> DataFrame:
+    """Delivered order count and decimal header revenue per period ('month', 'year' or none)."""
+    if ORDER_SUMS in shop.frames:
+        return _added_up(shop.frames[ORDER_SUMS], periods, "total_orders")
+    labels = {"month": month_label(), "year": year_label()}
+    return delivered_orders(shop).groupBy(*[labels[p].alias(p) for p in periods]).agg(
+        F.count(F.lit(1)).alias("total_orders"), F.sum("gross_amount").alias("realized_revenue"))
+
+
+def _header_total(shop: Shop) -> DataFrame:
+    """One row with all delivered header revenue as ``_t``."""
+    if ORDER_SUMS in shop.frames:
+        return grand_total(shop.frames[ORDER_SUMS], "realized_revenue", "_t")
+    return grand_total(delivered_orders(shop), "gross_amount", "_t")
+
+
+def _lines_by(shop: Shop, *keys: str) -> DataFrame:
+    """Delivered line count and decimal line revenue per combination of periods and product columns."""
+    if LINE_SUMS in shop.frames:
+        return _added_up(shop.frames[LINE_SUMS], keys, "total_items")
+    return delivered_lines(shop).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_items"), F.sum("item_total").alias("realized_revenue"))
 
 
 def _customer_header_by(shop: Shop, periods: tuple[str, ...]) -> DataFrame:
     """Delivered orders reduced to (periods..., customer_id) before the customer join,
     then inner-joined to customers so guests and unknown ids drop out."""
+    if CUSTOMER_SUMS.get(periods) in shop.frames:
+        return shop.frames[CUSTOMER_SUMS[periods]]
     labels = {"month": month_label(), "year": year_label()}
     orders = delivered_orders(shop).filter(F.col("customer_id").isNotNull())
     per = orders.groupBy(*[labels[p].alias(p) for p in periods], "customer_id").agg(
@@ -57,6 +87,25 @@ def _customer_header_by(shop: Shop, periods: tuple[str, ...]) -> DataFrame:
     return per.join(shop.customers.hint("merge"), "customer_id")
 
 
+def materialize_revenue(shop: Shop, path: str) -> None:
+    """Sum delivered revenue once, write the sums under ``path`` and add every later report up from them.
+
+    The sums are per month, per month and product, and per customer with and without the month.
+    Those per customer are stored apart, already joined with the customers, since a customer
+    rarely orders twice a month: adding months up would move as many rows as the orders have.
+    """
+    for name in (ORDER_SUMS, LINE_SUMS, *CUSTOMER_SUMS.values()):
+        shop.frames.pop(name, None)
+    sums = {
+        ORDER_SUMS: _header_by(shop, "month", "year"),
+        LINE_SUMS: _lines_by(shop, "month", "year", "product_id", "product_name", "category"),
+        **{name: _customer_header_by(shop, periods).drop("signup_date") for periods, name in CUSTOMER_SUMS.items()},
+    }
+    for name, df in sums.items():
+        df.write.mode("overwrite").parquet(f"{path}/{name.strip('_')}")
+        shop.frames[name] = shop.spark.read.parquet(f"{path}/{name.strip('_')}")
+
+
 # ---------------------------------------------------------------- summaries
 
 
@@ -75,12 +124,9 @@ FROM shop_orders WHERE order_status = 'Delivered' GROUP BY 1
 
 def summary_product_revenue(shop: Shop) -> DataFrame:
     """Delivered line count and line revenue per month and product."""
-    return (
-        delivered_lines(shop)
-        .groupBy("month", "product_id", "product_name", "category")
-        .agg(F.count(F.lit(1)).alias("item_counts"), F.sum("item_total").alias("realized_revenue"))
-        .withColumn("realized_revenue", money("realized_revenue"))
-    )
+    keys = ["month", "product_id", "product_name", "category"]
+    return _lines_by(shop, *keys).select(
+        *keys, F.col("total_items").alias("item_counts"), money("realized_revenue").alias("realized_revenue"))
 
 
 SUMMARY_PRODUCT_REVENUE_SQL = f"""
@@ -109,7 +155,7 @@ WHERE o.order_status = 'Delivered' GROUP BY 1, 2, 3, 4, 5, 6, 7
 
 def summary_overall_revenue(shop: Shop) -> DataFrame:
     """Grand total of delivered header revenue and order count; always one row."""
-    t = _header_by(shop, None)
+    t = _header_by(shop)
     return t.select(
         money("realized_revenue").alias("overall_revenue"),
         F.col("total_orders").alias("overall_orders"),
@@ -231,21 +277,16 @@ FROM shop_orders WHERE order_status = 'Delivered' GROUP BY 1
 
 
 def _product_revenue(shop: Shop, periods: tuple[str, ...] = ()) -> DataFrame:
-    return delivered_lines(shop).groupBy(*periods, "product_id", "product_name").agg(
-        F.count(F.lit(1)).alias("total_items"), F.sum("item_total").alias("realized_revenue")
-    )
+    return _lines_by(shop, *periods, "product_id", "product_name")
 
 
 def _category_revenue(shop: Shop, periods: tuple[str, ...] = ()) -> DataFrame:
-    return delivered_lines(shop).groupBy(*periods, "category").agg(
-        F.count(F.lit(1)).alias("total_items"), F.sum("item_total").alias("realized_revenue")
-    )
+    return _lines_by(shop, *periods, "category")
 
 
 def revenue_product_tiers(shop: Shop) -> DataFrame:
     """Tier each product by line revenue as a share of total delivered header revenue."""
-    total = grand_total(delivered_orders(shop), "gross_amount", "_t")
-    p = with_total(_product_revenue(shop), total)
+    p = with_total(_product_revenue(shop), _header_total(shop))
     label = tier(F.col("realized_revenue"), F.col("_t"),
                  [(F.lit(s), name) for s, name in PRODUCT_TIERS], "Slow Mover")
     return p.select(
@@ -429,8 +470,7 @@ def _customer_totals(shop: Shop) -> DataFrame:
 def revenue_customer_tiers(shop: Shop) -> DataFrame:
     """Tier each customer by header revenue as a share of all delivered revenue
     (guests and unknown customers count in the total)."""
-    total = grand_total(delivered_orders(shop), "gross_amount", "_t")
-    c = with_total(_customer_totals(shop), total)
+    c = with_total(_customer_totals(shop), _header_total(shop))
     label = tier(F.col("realized_revenue"), F.col("_t"),
                  [(F.lit(s), name) for s, name in CUSTOMER_TIERS], "Low Value")
     return c.select(

@@ -30,6 +30,33 @@ def test_return_job_writes_each_report(spark, data_dir, tmp_path):
     assert second == first
 
 
+@pytest.mark.parametrize("status", ["Delivered", "Cancelled"])
+def test_revenue_reports_add_up_shared_sums(spark, tmp_path, monkeypatch, status):
+    """Also with nulls, unknown and repeated ids, and without any delivered order."""
+    day = date(2023, 12, 31)
+    customer = (1, "Ada", "Pune", "MH", "Female", "18-24", None)
+    order = (11, 1, day, status, Decimal("9.50"), Decimal(1), None)
+    rows = {"customers": [customer, customer, (2, None, None, None, None, None, None), (3, "Bo", None, "GA", "Male", "18-24", None)],
+            "products": [(3, "s", "Soap", "Bath", None, Decimal(2), Decimal(8), None), (3, "s", "Soap", "Gift", None, Decimal(2), Decimal(8), None),
+                         (4, "t", None, None, None, None, None, None)],
+            "shop_orders": [order, order, (12, 1, date(2024, 1, 1), status, None, Decimal(1), None), (13, None, day, status, Decimal(7), None, None),
+                            (14, 99, None, status, Decimal(5), None, None), (15, 2, None, status, Decimal(5), None, None),
+                            (16, 3, day, status, None, None, None), (17, 3, day, "Returned", Decimal(90), None, None)],
+            "order_items": [(11, 3, 1, Decimal(8), Decimal(8)), (11, 3, 1, Decimal(8), Decimal(8)), (12, 4, 1, None, None), (13, 3, 2, None, Decimal(6)),
+                            (14, 4, 1, None, Decimal(5)), (15, 77, 1, None, Decimal(5)), (17, 3, 1, None, Decimal(90)), (88, 3, 1, None, Decimal(1))]}
+    for name, some in rows.items():
+        spark.createDataFrame(some, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    read, write = {}, jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", lambda df, path: read.update({os.path.basename(path): df.inputFiles()}) or write(df, path))
+    out = tmp_path / "out"
+    jobs.revenue_analysis_job(spark, str(tmp_path), str(out))
+    assert {name for name, files in read.items() if any("/_base/revenue/" not in f for f in files)} == {"revenue_top_customer_by_year"}
+    shop = Shop.read(spark, str(tmp_path))
+    for name, report in jobs.REVENUE_OUTPUTS.items():
+        written = spark.read.parquet(str(out / name))
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, report(shop).collect())), name
+
+
 def test_job_fails_before_writing_on_schema_mismatch(spark, data_dir, tmp_path):
     root = tmp_path / "tables"
     root.mkdir()
