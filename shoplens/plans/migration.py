Segment migration: sort only the ranked metric, and score customers in place

Symptom: rfm_segment_migration shuffled 127 MB to count moves of 240,000 customers with 1 million orders, several times what it reads.
Evidence: It ranks customers by three metrics in each quarter. Each ranking sorted every column of every customer and quarter, with the ranks found before, and stored them again. The orders were also joined with the customers several times.
Fix: The running sums per customer are stored once. Each ranking sorts the quarter, one metric and the customer only, and gives the rows where quintiles start. These few rows, one set per quarter, are broadcast and give each customer's scores.
Effect: at 1 GB of input CPU 664 -> 568 s, shuffle 1.16 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.09 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 365 -> 365 MB; at 6 GB of input CPU 2351 -> 1943 s, shuffle 7.41 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.55 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 615 -> 566 s, shuffle 1.07 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.measures import ACTIVE, int_div, status_in
 from shoplens.operators.ranking import ntile_from_position, positions, with_total
 from shoplens.plans.customers import rfm_label
+from shoplens.session import checkpointed
 from shoplens.sources.tables import Shop
 
 
@@ -24,35 +25,48 @@ def quarterly_metrics(shop: Shop) -> DataFrame:
     """Each customer at the end of every quarter since their first active order: last order
     date, number of orders and amount up to then.
 
-    Orders are summed per customer and quarter first; the sums then run along the quarters and
-    fill those without an order.
+    Orders are summed per customer and quarter first, and the sums then run along the quarters.
+    These rows are stored; quarters without an order are filled in each time they are read.
     """
     known = shop.customers.select("customer_id").distinct()
     active = shop.orders.filter(status_in(ACTIVE)).join(known, "customer_id", "left_semi")
-    # The last quarter counts only if the orders reach its end.
-    finished = active.agg((_quarter(F.date_add(F.max("order_date"), 1)) - 1).alias("finished"))
     per_quarter = active.groupBy("customer_id", _quarter(F.col("order_date")).alias("quarter")).agg(
         F.max("order_date").alias("latest"), F.count(F.lit(1)).alias("orders"), F.sum("gross_amount").alias("amount"))
     order = Window.partitionBy("customer_id").orderBy("quarter")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    running = with_total(per_quarter, finished).filter(F.col("quarter") <= F.col("finished")).select(
+    running = checkpointed(per_quarter.filter(F.col("quarter").isNotNull()).select(
         "customer_id", "quarter", "latest", F.sum("orders").over(so_far).alias("orders"), F.sum("amount").over(so_far).alias("amount"),
-        F.coalesce(F.lead("quarter").over(order) - 1, F.col("finished")).alias("until"))
-    return running.withColumn("quarter", F.explode(F.sequence("quarter", "until"))).drop("until")
+        (F.lead("quarter").over(order) - 1).alias("until")))
+    # The last quarter counts only if the orders reach its end.
+    finished = running.agg((_quarter(F.date_add(F.max("latest"), 1)) - 1).alias("finished"))
+    filled = with_total(running, finished).filter(F.col("quarter") <= F.col("finished"))
+    return filled.withColumn("quarter", F.explode(F.sequence("quarter", F.least("until", "finished")))).drop("until", "finished")
+
+
+def _quintile_starts(m: DataFrame, sizes: DataFrame, metric: str) -> DataFrame:
+    """One row per quarter: with which metric and customer its quintiles 2 to 5 start, NULL for empty ones."""
+    ranked = positions(m.select("quarter", metric, "customer_id"), [F.col(metric).asc_nulls_first(), F.col("customer_id").asc()],
+                       "_position", within=["quarter"])
+    tile = ntile_from_position("_position", "_n")
+    starts = ranked.join(sizes, "quarter").filter(tile > ntile_from_position(F.col("_position") - 1, "_n"))
+    return starts.groupBy("quarter").agg(
+        *[F.min(F.when(tile == k, F.struct(metric, "customer_id"))).alias(f"_{metric}_{k}") for k in range(2, 6)])
 
 
 def rfm_segment_migration(shop: Shop) -> DataFrame:
     """Number of customers per quarter end, segment at the quarter end before, and segment.
 
     Quintiles are taken in every snapshot at once: positions come from range partitions over
-    snapshot and score, so no snapshot has to fit in one task.
+    snapshot and score, so no snapshot has to fit in one task. Only the metric that is ranked
+    moves between tasks. Where each quintile starts then gives every customer's score in place.
     """
-    m, tie = quarterly_metrics(shop), F.col("customer_id").asc()
-    for score, metric in (("_r", "latest"), ("_f", "orders"), ("_m", "amount")):
-        m = positions(m, [F.col(metric).asc_nulls_first(), tie], score, within=["quarter"])
-    # one row per snapshot
+    m = quarterly_metrics(shop)
+    # one row per snapshot, as are the starts of its quintiles
     sizes = F.broadcast(m.groupBy("quarter").agg(F.count(F.lit(1)).alias("_n")))
-    scored = m.join(sizes, "quarter").select("customer_id", "quarter", *[ntile_from_position(f"_{s}", "_n").alias(f"{s}_score") for s in "rfm"])
+    scored = m
+    for score, metric in (("r_score", "latest"), ("f_score", "orders"), ("m_score", "amount")):
+        reached = [F.coalesce((F.struct(metric, "customer_id") >= F.col(f"_{metric}_{k}")).cast("int"), F.lit(0)) for k in range(2, 6)]
+        scored = scored.join(F.broadcast(_quintile_starts(m, sizes, metric)), "quarter").withColumn(score, sum(reached, F.lit(1)))
     labelled = scored.select("customer_id", "quarter", rfm_label().alias("to_segment"))
     before = F.lag("to_segment").over(Window.partitionBy("customer_id").orderBy("quarter"))
     moves = labelled.withColumn("from_segment", before).groupBy("quarter", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
