@@ -171,9 +171,7 @@ def customer_segmentation_job(spark: SparkSession, path: str, out_dir: str) -> D
 # ---------------------------------------------------------------- single-table writers
 
 
-def enriched_lines(shop: Shop) -> DataFrame:
-    """Order lines with date, status, product attributes, month and line profit."""
-    lines = order_lines(shop)
+def _enriched(lines: DataFrame) -> DataFrame:
     cost = F.col("quantity") * F.col("cost_price")
     return lines.select(
         "order_id", "product_id", "quantity", money("item_total").alias("item_total"), "order_date",
@@ -182,6 +180,11 @@ def enriched_lines(shop: Shop) -> DataFrame:
     )
 
 
+def enriched_lines(shop: Shop) -> DataFrame:
+    """Order lines with date, status, product attributes, month and line profit."""
+    return _enriched(order_lines(shop))
+
+
 ENRICHED_COLUMNS = ["order_id", "product_id", "quantity", "item_total", "order_date", "order_status",
                     "product_name", "category", "month", "line_cost", "line_profit"]
 
@@ -198,24 +201,44 @@ def write_enriched_order_lines(shop: Shop, path: str) -> DataFrame:
     Only months whose lines changed are written. Checksums of what each month holds lie in a
     hidden folder of the table. Those of changed months are taken out before the months are
     written and put back afterwards, so a run that stops half way leaves them to the next one.
-    If a month has no line left, the whole table is written anew without it. Rows are
-    gathered by month before writing, in even parts, so that a month has few files.
+    If a month has no line left, the whole table is written anew without it. Without checksums
+    to compare with, it is written at once and the checksums are taken from it, so that the
+    lines are joined once. Rows are gathered by month before writing, in even parts, so that a
+    month has few files; amounts are worked out after that, which leaves less to move.
     """
-    spark, lines, sums = shop.spark, enriched_lines(shop), f"{path}/_checksums"
-    # months are bounded by the calendar
-    now = {r["month"]: r["checksum"] for r in _month_checksums(lines).collect()}
+    spark, lines, sums = shop.spark, order_lines(shop), f"{path}/_checksums"
+    schema = _enriched(lines).schema
+
+    def table() -> DataFrame:
+        return spark.read.schema(schema).parquet(path).select(*ENRICHED_COLUMNS)
+
+    def write(some: DataFrame, mode: str) -> None:
+        (_enriched(some.hint("rebalance", "month")).write.mode("overwrite")
+         .option("partitionOverwriteMode", mode).partitionBy("month").parquet(path))
+
+    def checksums(some: DataFrame) -> dict[str, str]:
+        # months are bounded by the calendar
+        return {r["month"]: r["checksum"] for r in _month_checksums(some).collect()}
+
+    def keep(some: dict[str, str | None]) -> None:
+        write_version(spark.createDataFrame(list(some.items()), "month string, checksum string").coalesce(1), sums)
+
     stored = latest_version(spark, sums)
     held = {r["month"]: r["checksum"] for r in spark.read.parquet(stored).collect()} if stored else {}
+    if not held:
+        write(lines, "static")
+        keep(checksums(table()))
+        return table()
+    now = checksums(_enriched(lines))
     changed = sorted(m for m, checksum in now.items() if held.get(m) != checksum)
-    whole = not held or bool(held.keys() - now.keys())
-    if changed or whole:
-        keep = lambda some: write_version(spark.createDataFrame(list(some.items()), "month string, checksum string").coalesce(1), sums)
-        if not whole:
-            keep({m: None if m in changed else checksum for m, checksum in now.items()})
-        (lines.filter(F.lit(whole) | F.col("month").isin(changed)).hint("rebalance", "month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy("month").parquet(path))
+    if held.keys() - now.keys():
+        write(lines, "static")
+        keep(now)
+    elif changed:
+        keep({m: None if m in changed else checksum for m, checksum in now.items()})
+        write(lines.filter(F.col("month").isin(changed)), "dynamic")
         keep(now)
-    return spark.read.schema(lines.schema).parquet(path).select(*ENRICHED_COLUMNS)
+    return table()
 
 
 def write_customer_profiles(shop: Shop, path: str) -> DataFrame:

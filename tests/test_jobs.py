@@ -127,6 +127,28 @@ def test_only_changed_months_are_written(spark, data_dir, tmp_path, monkeypatch)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, jobs.enriched_lines(changed).collect()))
 
 
+def test_first_checksums_come_from_the_written_months(spark, tmp_path, monkeypatch):
+    """The lines are joined once then, also with nulls, repeated lines and unknown orders and products."""
+    rows = {"products": [(3, "s", "Soap", "Bath", None, Decimal("2.10"), None, None), (4, "t", None, None, None, None, None, None)],
+            "shop_orders": [(11, 1, date(2023, 12, 31), "Delivered", None, None, None), (12, None, date(2024, 1, 1), None, None, None, None)],
+            "order_items": [(11, 3, 3, None, Decimal("8.05")), (11, 3, 3, None, Decimal("8.05")), (11, 4, 1, None, Decimal(0)), (12, 3, None, None, None),
+                            (12, 77, 1, None, Decimal(5)), (88, 3, 1, None, Decimal(1))]}
+    for name, some in rows.items():
+        spark.createDataFrame(some, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    read, checksums, path = [], jobs._month_checksums, str(tmp_path / "lines")
+    monkeypatch.setattr(jobs, "_month_checksums", lambda lines: read.append(lines.inputFiles()) or checksums(lines))
+    shop = Shop.read(spark, str(tmp_path))
+    first = sorted(map(repr, jobs.write_enriched_order_lines(shop, path).collect()))
+    assert first == sorted(map(repr, jobs.enriched_lines(shop).collect())) and len(first) == 4
+    assert all("/lines/month=" in f for f in read[0])
+    files = sorted(tmp_path.glob("lines/month=*/*.parquet"))
+    assert sorted(map(repr, jobs.write_enriched_order_lines(shop, path).collect())) == first
+    assert not any("/lines/" in f for f in read[1]) and sorted(tmp_path.glob("lines/month=*/*.parquet")) == files
+    none = Shop.from_frames(spark, products=shop.products, shop_orders=shop.orders, order_items=shop.items.limit(0))
+    assert jobs.write_enriched_order_lines(none, path).count() == 0
+    assert jobs.write_enriched_order_lines(none, path).count() == 0
+
+
 def order_in(shop, month):
     """An order of that month with lines of known products."""
     return jobs.enriched_lines(shop).where(F.col("month") == month).agg(F.min("order_id")).first()[0]
